@@ -53,9 +53,8 @@ def bucket_start(ts, width_min, origin: dt.datetime) -> Column:
     ``width_min`` may be an int or a column.
     """
     origin_us = F.lit(int(origin.timestamp() * 1_000_000))
-    width_us = (F.lit(int(width_min)) if isinstance(width_min, int) else col(width_min).cast("long")) * F.lit(
-        MICROS_PER_MINUTE
-    )
+    width = F.lit(int(width_min)) if isinstance(width_min, int) else col(width_min)
+    width_us = width.cast("long") * F.lit(MICROS_PER_MINUTE).cast("long")
     us = F.unix_micros(col(ts))
     return F.timestamp_micros(us - F.pmod(us - origin_us, width_us))
 

@@ -185,3 +185,122 @@ FROM o_in i JOIN o_stats s ON s.sensor = i.sensor
 WHERE s.{f}_sd > 0 AND abs(i.{f} - s.{f}_mean) >= 3 * s.{f}_sd"""
     for f in LINEAR_FEATURES
 )
+
+DAILY_SENSOR_COMPLETENESS = _with(_SAMPLES) + f"""
+SELECT c.sensor, CAST(c.ts AS DATE) AS day, count(*) AS samples,
+       CAST(floor(86400 / d.sampling_s) AS BIGINT) AS expected,
+       count(*) / floor(86400 / d.sampling_s) AS completeness,
+       sum(CASE WHEN {" AND ".join(f"c.{x} IS NULL" for x in CHANNELS)} THEN 1 ELSE 0 END) AS empty_rows
+FROM clean c JOIN sensors d ON d.sensor = c.sensor
+GROUP BY c.sensor, CAST(c.ts AS DATE), d.sampling_s"""
+
+SENSOR_GAPS = _with(_SAMPLES) + """
+SELECT sensor, gap_start, gap_end, minutes FROM (
+    SELECT sensor, lag(ts) OVER (PARTITION BY sensor ORDER BY ts) AS gap_start, ts AS gap_end,
+           (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY sensor ORDER BY ts))) / 60000000.0 AS minutes
+    FROM clean
+) WHERE gap_start IS NOT NULL AND minutes > 60"""
+
+ONLINE_SESSIONS = _with(_SAMPLES) + """
+, marked AS (
+    SELECT sensor, ts,
+           CASE WHEN lag(ts) OVER w IS NULL OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 1800000000
+                THEN 1 ELSE 0 END AS is_start
+    FROM clean WINDOW w AS (PARTITION BY sensor ORDER BY ts)
+),
+numbered AS (SELECT sensor, ts, sum(is_start) OVER (PARTITION BY sensor ORDER BY ts) AS session FROM marked)
+SELECT sensor, min(ts) AS session_start, max(ts) AS session_end, count(*) AS samples
+FROM numbered GROUP BY sensor, session"""
+
+LATE_ARRIVAL_COUNTS = """
+WITH per_sample AS (
+    SELECT sensor, ts, count(*) AS copies, min(received_at) AS first_received
+    FROM sensor_readings GROUP BY sensor, ts
+)
+SELECT sensor, CAST(ts AS DATE) AS day, sum(copies) AS deliveries, count(*) AS samples,
+       sum(copies) - count(*) AS repeats,
+       sum(CASE WHEN epoch_us(first_received) - epoch_us(ts) > 3600000000 THEN 1 ELSE 0 END) AS late
+FROM per_sample GROUP BY sensor, CAST(ts AS DATE)"""
+
+STATION_DAILY_COVERAGE = _with(_STATIONS) + """
+SELECT station, CAST(ts AS DATE) AS day, count(*) AS hours,
+       count(*) - count(ref_no2) AS missing_no2, count(*) - count(ref_o3) AS missing_o3,
+       count(*) - count(ref_co) AS missing_co,
+       sum(CASE WHEN status = 'validated' THEN 1 ELSE 0 END) AS validated
+FROM station_current WHERE period_min = 60 GROUP BY station, CAST(ts AS DATE)"""
+
+_REVISION_PAIRS = f"""
+per_key AS (
+    SELECT station, ts, period_min,
+           arg_min(struct_pack({", ".join(f"{c} := {_nan_null(c)}" for c in POLLUTANTS)}), published_at) AS f,
+           arg_max(struct_pack({", ".join(f"{c} := {_nan_null(c)}" for c in POLLUTANTS)}), published_at) AS l,
+           min(published_at) AS first_published, max(published_at) AS last_published,
+           count(DISTINCT published_at) AS pubs
+    FROM station_readings GROUP BY station, ts, period_min
+)"""
+
+STATION_REVISION_CHANGES = _with(_REVISION_PAIRS) + "\nUNION ALL\n".join(
+    f"""SELECT station, ts, CAST(period_min AS INTEGER) AS period_min, '{c}' AS pollutant,
+       f.{c} AS first_value, l.{c} AS last_value, first_published, last_published
+FROM per_key WHERE pubs > 1 AND f.{c} IS DISTINCT FROM l.{c}"""
+    for c in POLLUTANTS
+)
+
+COLOCATION_OVERLAPS = """
+SELECT a.sensor, a.colocation_id AS colocation_a, b.colocation_id AS colocation_b,
+       a.station = b.station AS same_station, greatest(a.valid_from, b.valid_from) AS overlap_start
+FROM colocations a JOIN colocations b
+  ON a.sensor = b.sensor AND a.colocation_id < b.colocation_id
+ AND (b.valid_to IS NULL OR a.valid_from < b.valid_to)
+ AND (a.valid_to IS NULL OR b.valid_from < a.valid_to)"""
+
+FLEET_LATEST_STATUS = _with(_SAMPLES) + r"""
+, latest AS (SELECT sensor, max(ts) AS last_ts, count(*) AS samples FROM clean GROUP BY sensor),
+placement AS (
+    SELECT sensor, arg_max(station, struct_pack(valid_from := valid_from, id := colocation_id)) AS station
+    FROM colocations WHERE valid_to IS NULL GROUP BY sensor
+)
+SELECT s.sensor, s.model, l.last_ts, coalesce(l.samples, 0) AS samples, p.station,
+       nullif(regexp_replace(s.notes, '^\s+|\s+$', '', 'g'), '') AS notes
+FROM sensors s LEFT JOIN latest l ON l.sensor = s.sensor LEFT JOIN placement p ON p.sensor = s.sensor"""
+
+STUCK_CHANNEL_RUNS = _with(_SAMPLES) + f"""
+, long_values AS (
+    {" UNION ALL ".join(f"SELECT sensor, ts, '{c}' AS field, {c} AS value FROM clean" for c in ELECTRODES)}
+),
+marked AS (
+    SELECT sensor, field, ts, value,
+           CASE WHEN value IS NULL OR lag(value) OVER w IS NULL OR value <> lag(value) OVER w
+                THEN 1 ELSE 0 END AS change
+    FROM long_values WINDOW w AS (PARTITION BY sensor, field ORDER BY ts)
+),
+numbered AS (
+    SELECT *, sum(change) OVER (PARTITION BY sensor, field ORDER BY ts) AS run FROM marked
+)
+SELECT sensor, field, min(ts) AS run_start, max(ts) AS run_end, first(value) AS value, count(*) AS length
+FROM numbered WHERE value IS NOT NULL GROUP BY sensor, field, run HAVING count(*) >= 30"""
+
+SENSOR_RANGE_FLAG_COUNTS = _with(_SAMPLES) + "\nUNION ALL\n".join(
+    f"""SELECT sensor, '{c}' AS field, count({c}) AS checked,
+       count(*) FILTER (WHERE {c} < {PLAUSIBLE_RANGES[c][0]} OR {c} > {PLAUSIBLE_RANGES[c][1]}) AS flagged,
+       CASE WHEN count({c}) > 0 THEN count(*) FILTER (WHERE {c} < {PLAUSIBLE_RANGES[c][0]} OR {c} > {PLAUSIBLE_RANGES[c][1]}) / count({c}) END AS share
+FROM clean GROUP BY sensor"""
+    for c in ELECTRODES
+)
+
+_ORIGIN_US = "epoch_us(TIMESTAMPTZ '2025-06-02 00:00:00+00')"
+
+
+def _bucket_sql(ts: str, width_min: int) -> str:
+    w = width_min * 60_000_000
+    return f"make_timestamp(epoch_us({ts}) - (((epoch_us({ts}) - {_ORIGIN_US}) % {w}) + {w}) % {w})"
+
+
+RESAMPLE_MEAN_70 = _with(_SAMPLES) + f"""
+SELECT sensor, {_bucket_sql("ts", 70)}::TIMESTAMPTZ AS bucket, count(*) AS n, {_list(LINEAR_FEATURES, "avg({c}) AS {c}")}
+FROM clean GROUP BY ALL"""
+
+RESAMPLE_STATION_MINUTES_70 = _with(_STATIONS) + f"""
+SELECT station, {_bucket_sql("ts", 70)}::TIMESTAMPTZ AS bucket, count(*) AS n,
+       avg(ref_no2) AS ref_no2, avg(ref_no) AS ref_no, avg(ref_o3) AS ref_o3
+FROM station_current WHERE period_min = 1 GROUP BY ALL"""
