@@ -36,7 +36,9 @@ def _list(cols, fmt="{c}") -> str:
 _SAMPLES = f"""
 samples AS (
     SELECT sensor, ts, min(received_at) AS received_at, count(*) AS copies,
-           arg_min(struct_pack({", ".join(f"{c} := {_nullify(c)}" for c in CHANNELS)}), received_at) AS v
+           arg_min(struct_pack({", ".join(f"{c} := {_nullify(c)}" for c in CHANNELS)}),
+                   struct_pack(r := received_at, k := {" + ".join(f"CAST({_nullify(c)} IS NULL AS INTEGER)" for c in CHANNELS)},
+                               {", ".join(f"k{i} := coalesce({_nullify(c)}, '-inf'::DOUBLE)" for i, c in enumerate(CHANNELS))})) AS v
     FROM sensor_readings GROUP BY sensor, ts
 ),
 classified AS (
@@ -304,3 +306,73 @@ RESAMPLE_STATION_MINUTES_70 = _with(_STATIONS) + f"""
 SELECT station, {_bucket_sql("ts", 70)}::TIMESTAMPTZ AS bucket, count(*) AS n,
        avg(ref_no2) AS ref_no2, avg(ref_no) AS ref_no, avg(ref_o3) AS ref_o3
 FROM station_current WHERE period_min = 1 GROUP BY ALL"""
+
+_EXPORT_STATUS = r"""
+x_lines AS (SELECT file, line_no, regexp_replace(line, '\s+$', '') AS text FROM export_lines),
+x_headers AS (SELECT file, text AS header, string_split(text, ';') AS hcells FROM x_lines WHERE line_no = 1),
+x_pre AS (
+    SELECT l.file, l.line_no, l.text, h.header, h.hcells, string_split(l.text, ';') AS cells,
+           string_split(l.text, ';')[1] AS dt_text,
+           CASE WHEN l.line_no = 1 THEN 'header'
+                WHEN l.text = '' OR starts_with(l.text, '#') OR l.text = h.header THEN 'ignored'
+                WHEN len(string_split(l.text, ';')) <> len(h.hcells) THEN 'malformed' END AS pre
+    FROM x_lines l LEFT JOIN x_headers h ON h.file = l.file
+),
+x_ranked AS (
+    SELECT *, min(line_no) OVER (PARTITION BY file, dt_text, pre IS NULL) AS first_line,
+           try_strptime(dt_text, '%d.%m.%Y %H:%M') AS ts0,
+           list_slice(cells, 2, len(cells)) AS vals, list_slice(hcells, 2, len(hcells)) AS fields
+    FROM x_pre
+),
+x_status AS (
+    SELECT file, regexp_extract(file, '([^/]+)/[^/]+$', 1) AS sensor, line_no, fields, vals,
+           CASE WHEN pre IS NOT NULL THEN pre
+                WHEN line_no <> first_line THEN 'duplicate'
+                WHEN dt_text = '' OR ts0 IS NULL THEN 'unparsable'
+                WHEN len(list_filter(vals, lambda v: TRY_CAST(v AS DOUBLE) = -999)) > 0 THEN 'sentinel'
+                ELSE 'kept' END AS status,
+           CAST(ts0 AS TIMESTAMPTZ) AS ts
+    FROM x_ranked
+),
+x_readings AS (
+    SELECT file, sensor, line_no, ts, field,
+           CASE WHEN lower(trim(cell)) = 'nan' OR isnan(TRY_CAST(cell AS DOUBLE)) THEN NULL
+                ELSE TRY_CAST(cell AS DOUBLE) END AS value
+    FROM (SELECT file, sensor, line_no, ts, unnest(fields) AS field, unnest(vals) AS cell
+          FROM x_status WHERE status = 'kept')
+)"""
+
+EXPORT_READINGS = _with(_EXPORT_STATUS) + "SELECT * FROM x_readings"
+
+EXPORT_READINGS_IN_SPAN = _with(_EXPORT_STATUS) + """
+SELECT * FROM x_readings
+WHERE ts > TIMESTAMPTZ '2025-06-10 00:00:00+00' AND ts <= TIMESTAMPTZ '2025-06-12 00:00:00+00'"""
+
+EXPORT_FILE_AUDIT = _with(_EXPORT_STATUS) + """
+SELECT file, sensor, count(*) AS lines,
+       count(*) FILTER (WHERE status = 'ignored') AS ignored,
+       count(*) FILTER (WHERE status = 'malformed') AS malformed,
+       count(*) FILTER (WHERE status = 'duplicate') AS duplicates,
+       count(*) FILTER (WHERE status = 'unparsable') AS unparsable,
+       count(*) FILTER (WHERE status = 'sentinel') AS sentinel,
+       count(*) FILTER (WHERE status = 'kept') AS kept
+FROM x_status GROUP BY file, sensor"""
+
+MERGED_SENSOR_READINGS = _with(_SAMPLES, _EXPORT_STATUS) + f"""
+, x_wide AS (
+    SELECT file, sensor, line_no, ts,
+           {_list(LINEAR_FEATURES, "max(CASE WHEN field = '{c}' THEN value END) AS {c}")}
+    FROM x_readings WHERE field IN ({_list(CHANNELS, "'{c}'")})
+    GROUP BY file, sensor, line_no, ts
+),
+x_best AS (
+    SELECT sensor, ts, arg_min(struct_pack({_list(LINEAR_FEATURES, "{c} := {c}")}), file) AS v
+    FROM x_wide GROUP BY sensor, ts
+)
+SELECT sensor, ts, 'feed' AS source, received_at, {_list(LINEAR_FEATURES)} FROM clean
+UNION ALL
+SELECT b.sensor, b.ts, 'export' AS source, CAST(NULL AS TIMESTAMPTZ) AS received_at,
+       {_list(LINEAR_FEATURES, "b.v.{c}")}
+FROM x_best b
+WHERE b.sensor IN (SELECT sensor FROM sensors)
+  AND NOT EXISTS (SELECT 1 FROM clean c WHERE c.sensor = b.sensor AND c.ts = b.ts)"""
