@@ -4,15 +4,26 @@ and outlying hours."""
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aircal.config import job, output_path
-from aircal.fields import LINEAR_FEATURES, POLLUTANTS, require_fields
+from aircal.fields import (
+    CHANNELS,
+    CORRELATION_FIELDS,
+    CROSS_COLUMNS,
+    CROSS_ROWS,
+    LINEAR_FEATURES,
+    PLAUSIBLE_RANGES,
+    POLLUTANTS,
+    require_fields,
+)
+from aircal.functions.exprs import pearson
+from aircal.operators.correlate import correlation_long, mask_out_of_range, matrix_wide
 from aircal.operators.placement import place
 from aircal.operators.prepare import electrode_differences, outlier_rows, remove_outliers
 from aircal.plans.common import calibration_set, hour_range_filter, sensor_hours, station_hours
-from aircal.sources.sinks import write_table
+from aircal.sources.sinks import write_csv_per_key, write_table
 from aircal.sources.tables import Tables
 
 
@@ -62,3 +73,118 @@ def outlier_hours(spark: SparkSession, source: str, threshold: float = 3.0) -> D
     fields = list(LINEAR_FEATURES)
     hours = sensor_hours(spark, source, fields).drop("n")
     return outlier_rows(hours, ["sensor"], fields, "hour", threshold).select("sensor", "hour", "field", "value", "z")
+
+
+def correlation_set(spark: SparkSession, source: str, start=None, stop=None) -> DataFrame:
+    """Hourly rows holding all 27 correlation fields: 18 channels, three
+    differences and six pollutants of the station the sensor sits at."""
+    return calibration_set(
+        spark, source, start=start, stop=stop, sensor_fields=CHANNELS, station_fields=POLLUTANTS
+    ).drop("station")
+
+
+@job
+def correlation_analysis(spark: SparkSession, source: str, start=None, stop=None, write: bool = True) -> DataFrame:
+    """Pearson r between every ordered pair of the 27 hourly fields, per sensor.
+
+    Each sensor's square matrix is also exported as CSV (fields as rows and
+    columns), one folder per sensor.
+    """
+    long_df = correlation_long(correlation_set(spark, source, start, stop), ["sensor"], CORRELATION_FIELDS)
+    if write:
+        write_csv_per_key(
+            matrix_wide(long_df, ["sensor"], CORRELATION_FIELDS), output_path(spark, "correlation", "basic"), "sensor"
+        )
+    return long_df
+
+
+@job
+def cross_correlation(spark: SparkSession, source: str, start=None, stop=None) -> DataFrame:
+    """The sensor-field by station-pollutant slice of the matrix (CO left out).
+
+    Only the wanted pairs are aggregated, not the full matrix.
+    """
+    data = correlation_set(spark, source, start, stop)
+    aggs = []
+    entries = []
+    for i, x in enumerate(CROSS_ROWS):
+        for j, y in enumerate(CROSS_COLUMNS):
+            n = F.regr_count(F.col(y), F.col(x)).cast("long")
+            r = pearson(x, y)
+            aggs += [n.alias(f"n_{i}_{j}"), r.alias(f"r_{i}_{j}")]
+            entries.append(
+                F.struct(
+                    F.lit(x).alias("x"),
+                    F.lit(y).alias("y"),
+                    F.when(F.col(f"n_{i}_{j}") >= 2, F.col(f"r_{i}_{j}")).alias("r"),
+                    F.col(f"n_{i}_{j}").alias("n"),
+                )
+            )
+    return data.groupBy("sensor").agg(*aggs).select("sensor", F.inline(F.array(*entries)))
+
+
+@job
+def qc_correlation_analysis(
+    spark: SparkSession, source: str, start=None, stop=None, write: bool = True
+) -> DataFrame:
+    """The correlation matrix after blanking hourly values outside plausible ranges.
+
+    Differences are taken before masking, so a masked electrode keeps its
+    difference; each pair uses the hours where both of its values survive.
+    """
+    masked = mask_out_of_range(correlation_set(spark, source, start, stop), PLAUSIBLE_RANGES)
+    long_df = correlation_long(masked, ["sensor"], CORRELATION_FIELDS)
+    if write:
+        write_csv_per_key(
+            matrix_wide(long_df, ["sensor"], CORRELATION_FIELDS), output_path(spark, "correlation", "qc"), "sensor"
+        )
+    return long_df
+
+
+@job
+def daily_residual_drift(spark: SparkSession, source: str, target: str = "ref_no2") -> DataFrame:
+    """Daily mean and spread of station NO2 minus the NO2 electrode difference,
+    with the change against the sensor's previous day with data."""
+    data = calibration_set(spark, source, target)
+    gap = F.col("target") - F.col("no2_w_a")
+    daily = data.groupBy("sensor", F.to_date("hour").alias("day")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.avg(gap).alias("mean"),
+        F.stddev_pop(gap).alias("_sd"),
+    )
+    # One row per sensor and day: the window holds a sensor's days, not its readings.
+    w = Window.partitionBy("sensor").orderBy("day")
+    return daily.select(
+        "sensor",
+        "day",
+        "hours",
+        "mean",
+        F.when(F.col("hours") >= 2, F.col("_sd")).alias("sd"),
+        (F.col("mean") - F.lag("mean").over(w)).alias("change"),
+    )
+
+
+@job
+def rolling_correlation(spark: SparkSession, source: str, days: int = 7, target: str = "ref_no2") -> DataFrame:
+    """Trailing correlation of the NO2 electrode difference with station NO2 over
+    the last ``days`` days, evaluated for each day with data.
+
+    Every hourly row is copied to the ``days`` evaluation days whose window
+    holds it (a fixed factor), then aggregated per sensor and day.
+    """
+    data = calibration_set(spark, source, target).select(
+        "sensor", F.to_date("hour").alias("day"), "no2_w_a", "target"
+    )
+    spread = data.select(
+        "sensor",
+        F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), days - 1))).alias("eval_day"),
+        "no2_w_a",
+        "target",
+    )
+    agg = spread.groupBy("sensor", "eval_day").agg(
+        F.count(F.lit(1)).alias("n"), pearson("no2_w_a", "target").alias("r")
+    )
+    have_rows = data.select("sensor", F.col("day").alias("eval_day")).distinct()
+    return agg.join(have_rows, ["sensor", "eval_day"], "left_semi").select(
+        "sensor", F.col("eval_day").alias("day"), "n", F.when(F.col("n") >= 2, F.col("r")).alias("r")
+    )

@@ -376,3 +376,67 @@ SELECT b.sensor, b.ts, 'export' AS source, CAST(NULL AS TIMESTAMPTZ) AS received
 FROM x_best b
 WHERE b.sensor IN (SELECT sensor FROM sensors)
   AND NOT EXISTS (SELECT 1 FROM clean c WHERE c.sensor = b.sensor AND c.ts = b.ts)"""
+
+
+def _correlation_sql(masked: bool) -> str:
+    fields = list(CORRELATION_FIELDS)
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in CHANNELS)
+    stations_complete = " AND ".join(f"{c} IS NOT NULL" for c in POLLUTANTS)
+
+    def cell(c):
+        if masked and c in PLAUSIBLE_RANGES:
+            lo, hi = PLAUSIBLE_RANGES[c]
+            return f"CASE WHEN {c} BETWEEN {lo} AND {hi} THEN {c} END AS {c}"
+        return c
+
+    pairs = []
+    for x in fields:
+        for y in fields:
+            pairs.append(
+                f"""SELECT sensor, '{x}' AS x, '{y}' AS y,
+       CASE WHEN isnan(corr({y}, {x})) THEN NULL ELSE corr({y}, {x}) END AS r,
+       regr_count({y}, {x}) AS n FROM corr_set GROUP BY sensor"""
+            )
+    return _with(_SAMPLES, _HOURLY, _STATIONS, _PLACED) + f"""
+, c_in AS (SELECT sensor, hour, {_list(CHANNELS)} FROM hourly WHERE {complete}),
+c_targets AS (
+    SELECT station, ts AS hour, {_list(POLLUTANTS)} FROM station_current
+    WHERE period_min = 60 AND {stations_complete}
+),
+c_joined AS (
+    SELECT i.sensor, i.hour, {_list(CHANNELS, "i.{c}")},
+           i.raw_adc_no2_w - i.raw_adc_no2_a AS no2_w_a,
+           i.raw_adc_no_w - i.raw_adc_no_a AS no_w_a,
+           i.raw_adc_o3_w - i.raw_adc_o3_a AS o3_w_a,
+           {_list(POLLUTANTS, "t.{c}")}
+    FROM c_in i
+    JOIN placed p ON p.sensor = i.sensor AND p.hour = i.hour
+    JOIN c_targets t ON t.station = p.station AND t.hour = i.hour
+),
+corr_set AS (SELECT sensor, {", ".join(cell(c) for c in fields)} FROM c_joined)
+""" + "\nUNION ALL\n".join(pairs)
+
+
+CORRELATION_MATRIX = _correlation_sql(False)
+QC_CORRELATION_MATRIX = _correlation_sql(True)
+
+CROSS_CORRELATION = f"""
+SELECT * FROM ({CORRELATION_MATRIX})
+WHERE x IN ({_list(CROSS_ROWS, "'{c}'")}) AND y IN ({_list(CROSS_COLUMNS, "'{c}'")})"""
+
+DAILY_RESIDUAL_DRIFT = _with(_SAMPLES, _HOURLY, _STATIONS, _PLACED, _calibration_cte("ref_no2")) + """
+, daily AS (
+    SELECT sensor, CAST(hour AS DATE) AS day, count(*) AS hours, avg(target - no2_w_a) AS mean,
+           CASE WHEN count(*) >= 2 THEN stddev_pop(target - no2_w_a) END AS sd
+    FROM calib GROUP BY sensor, CAST(hour AS DATE)
+)
+SELECT sensor, day, hours, mean, sd, mean - lag(mean) OVER (PARTITION BY sensor ORDER BY day) AS change
+FROM daily"""
+
+ROLLING_CORRELATION = _with(_SAMPLES, _HOURLY, _STATIONS, _PLACED, _calibration_cte("ref_no2")) + """
+, days AS (SELECT DISTINCT sensor, CAST(hour AS DATE) AS day FROM calib)
+SELECT d.sensor, d.day, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND NOT isnan(corr(c.target, c.no2_w_a)) THEN corr(c.target, c.no2_w_a) END AS r
+FROM days d JOIN calib c
+  ON c.sensor = d.sensor AND CAST(c.hour AS DATE) BETWEEN d.day - INTERVAL 6 DAY AND d.day
+GROUP BY d.sensor, d.day"""
