@@ -19,7 +19,12 @@ from aircal.fields import (
     require_fields,
 )
 from aircal.functions.exprs import pearson
-from aircal.operators.correlate import correlation_long, mask_out_of_range, matrix_wide
+from aircal.operators.correlate import (
+    correlation_long,
+    cross_correlation_long,
+    mask_out_of_range,
+    matrix_wide,
+)
 from aircal.operators.placement import place
 from aircal.operators.prepare import electrode_differences, outlier_rows, remove_outliers
 from aircal.plans.common import calibration_set, hour_range_filter, sensor_hours, station_hours
@@ -105,22 +110,7 @@ def cross_correlation(spark: SparkSession, source: str, start=None, stop=None) -
     Only the wanted pairs are aggregated, not the full matrix.
     """
     data = correlation_set(spark, source, start, stop)
-    aggs = []
-    entries = []
-    for i, x in enumerate(CROSS_ROWS):
-        for j, y in enumerate(CROSS_COLUMNS):
-            n = F.regr_count(F.col(y), F.col(x)).cast("long")
-            r = pearson(x, y)
-            aggs += [n.alias(f"n_{i}_{j}"), r.alias(f"r_{i}_{j}")]
-            entries.append(
-                F.struct(
-                    F.lit(x).alias("x"),
-                    F.lit(y).alias("y"),
-                    F.when(F.col(f"n_{i}_{j}") >= 2, F.col(f"r_{i}_{j}")).alias("r"),
-                    F.col(f"n_{i}_{j}").alias("n"),
-                )
-            )
-    return data.groupBy("sensor").agg(*aggs).select("sensor", F.inline(F.array(*entries)))
+    return cross_correlation_long(data, ["sensor"], CROSS_ROWS, CROSS_COLUMNS)
 
 
 @job

@@ -440,3 +440,44 @@ SELECT d.sensor, d.day, count(*) AS n,
 FROM days d JOIN calib c
   ON c.sensor = d.sensor AND CAST(c.hour AS DATE) BETWEEN d.day - INTERVAL 6 DAY AND d.day
 GROUP BY d.sensor, d.day"""
+
+_SPLIT = """
+split_set AS (
+    SELECT *, CASE WHEN row_number() OVER (PARTITION BY sensor ORDER BY hour)
+                        > count(*) OVER (PARTITION BY sensor) - ceil(count(*) OVER (PARTITION BY sensor) * 0.2)
+                   THEN 'test' ELSE 'train' END AS split
+    FROM calib
+)"""
+
+CHRONOLOGICAL_SPLIT = _with(_SAMPLES, _HOURLY, _STATIONS, _PLACED, _calibration_cte("ref_no2"), _SPLIT) + """
+SELECT sensor, hour, split FROM split_set"""
+
+_MODEL_FEATURES = list(LINEAR_FEATURES) + ["no2_w_a", "no_w_a", "o3_w_a"]
+
+_KNN = f"""
+knn_pairs AS (
+    SELECT q.sensor, q.hour, q.target AS truth, t.hour AS train_hour, t.target AS train_target,
+           sqrt({" + ".join(f"(q.{c} - t.{c}) * (q.{c} - t.{c})" for c in _MODEL_FEATURES)}) AS dist
+    FROM split_set q JOIN split_set t ON t.sensor = q.sensor AND t.split = 'train'
+    WHERE q.split = 'test'
+),
+knn_ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY sensor, hour ORDER BY dist, train_hour) AS rn FROM knn_pairs
+),
+knn AS (
+    SELECT sensor, hour, any_value(truth) AS truth, avg(train_target) AS prediction
+    FROM knn_ranked WHERE rn <= 5 GROUP BY sensor, hour
+)"""
+
+KNN_CALIBRATION = _with(_SAMPLES, _HOURLY, _STATIONS, _PLACED, _calibration_cte("ref_no2"), _SPLIT, _KNN) + """
+SELECT sensor, hour, truth, prediction FROM knn"""
+
+SERIES_OVERVIEW = _with(_SAMPLES, _HOURLY, _STATIONS, _PLACED, _calibration_cte("ref_no2")) + "\nUNION ALL\n".join(
+    [
+        f"""SELECT sensor, hour, '{f}' AS field, {f} AS value,
+       {"'%'" if "sht_humid" in f else "'°C'" if "sht_temp" in f else "'mV'" if "w_a" in f else "NULL"} AS unit
+FROM calib"""
+        for f in _MODEL_FEATURES
+    ]
+    + ["SELECT sensor, hour, 'ref_no2' AS field, target AS value, 'ppm' AS unit FROM calib"]
+)
