@@ -28,6 +28,7 @@ def build_session(
     app_name: str = "aircal",
     checkpoint_dir: str | None = None,
     extra: dict | None = None,
+    driver_memory: str = "12g",
 ) -> SparkSession:
     """Create or reuse a session with the settings every job assumes.
 
@@ -37,6 +38,7 @@ def build_session(
     b = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
