@@ -481,3 +481,15 @@ FROM calib"""
     ]
     + ["SELECT sensor, hour, 'ref_no2' AS field, target AS value, 'ppm' AS unit FROM calib"]
 )
+
+CLEAN_SENSOR_GAS_CLIMATE = _with(_SAMPLES) + f"SELECT sensor, ts, received_at, {_list(LINEAR_FEATURES)} FROM clean"
+
+STREAM_HOURLY_SENSOR_MEANS = _with(_SAMPLES) + f"""
+, counted AS (
+    SELECT sensor, date_trunc('hour', ts) AS hour, received_at < date_trunc('hour', ts) + INTERVAL 7 HOUR AS on_time,
+           {_list(LINEAR_FEATURES)}
+    FROM clean
+)
+SELECT sensor, hour, count(*) FILTER (WHERE on_time) AS n, count(*) FILTER (WHERE NOT on_time) AS late,
+       {_list(LINEAR_FEATURES, "avg({c}) FILTER (WHERE on_time) AS {c}")}
+FROM counted GROUP BY sensor, hour HAVING count(*) FILTER (WHERE on_time) > 0"""
