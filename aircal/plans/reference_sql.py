@@ -493,3 +493,25 @@ STREAM_HOURLY_SENSOR_MEANS = _with(_SAMPLES) + f"""
 SELECT sensor, hour, count(*) FILTER (WHERE on_time) AS n, count(*) FILTER (WHERE NOT on_time) AS late,
        {_list(LINEAR_FEATURES, "avg({c}) FILTER (WHERE on_time) AS {c}")}
 FROM counted GROUP BY sensor, hour HAVING count(*) FILTER (WHERE on_time) > 0"""
+
+VALIDATED_RUNS = f"""
+WITH known AS (SELECT [{_list(CHANNELS + POLLUTANTS, "'{c}'")}] AS names),
+placed AS (
+    SELECT r.run_id, arg_max(c.station, struct_pack(f := c.valid_from, i := c.colocation_id)) AS placed_station
+    FROM run_configs r JOIN colocations c
+      ON c.sensor = r.sensor AND c.valid_from <= r.start_time AND (c.valid_to IS NULL OR r.start_time < c.valid_to)
+    GROUP BY r.run_id
+)
+SELECT r.run_id, r.experiment, r.sensor, coalesce(r.station, p.placed_station) AS station,
+       reason IS NULL AS valid, reason
+FROM (
+    SELECT r.*,
+           CASE WHEN r.sensor NOT IN (SELECT sensor FROM sensors) THEN 'unknown_sensor'
+                WHEN r.start_time >= r.stop_time THEN 'reversed_range'
+                WHEN len(list_filter(r.inputs, lambda f: f IS NULL OR NOT list_contains(k.names, f))) > 0
+                  OR len(list_filter(r.targets, lambda f: f IS NULL OR NOT list_contains(k.names, f))) > 0 THEN 'unknown_field'
+                WHEN len(list_distinct(r.inputs)) < len(r.inputs) OR len(list_distinct(r.targets)) < len(r.targets) THEN 'repeated_field'
+                WHEN r.station IS NULL AND p.placed_station IS NULL THEN 'no_station'
+           END AS reason
+    FROM run_configs r CROSS JOIN known k LEFT JOIN placed p ON p.run_id = r.run_id
+) r LEFT JOIN placed p ON p.run_id = r.run_id"""
