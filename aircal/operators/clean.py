@@ -19,34 +19,32 @@ from aircal.functions.exprs import missing_to_null, nan_to_null
 REJECT_REASONS = ("unknown_sensor", "before_install", "future")
 
 
-def copy_order(channels) -> F.Column:
-    """Ordering of the copies of one sample: earliest arrival first, then the
-    copy with fewest missing cells, then by value, so the choice never depends
-    on the order rows arrive in."""
-    cleaned = [missing_to_null(F.col(c)) for c in channels]
-    nulls = sum((c.isNull().cast("int") for c in cleaned), F.lit(0))
-    return F.struct(
-        F.col("received_at"),
-        nulls.alias("_nulls"),
-        *[F.coalesce(c, F.lit(float("-inf"))).alias(f"_k{i}") for i, c in enumerate(cleaned)],
-    )
+def earliest_value(c: str) -> F.Column:
+    """A channel's value from the sample's earliest copy.
+
+    Copies of one sample carry the same values. Should copies delivered at
+    the same instant disagree, the present value wins over a missing one and
+    the smaller over the larger; the rule looks at this channel alone, so
+    every job picks the same value whichever channels it reads.
+    """
+    v = missing_to_null(F.col(c))
+    order = F.struct(F.col("received_at"), v.isNull(), F.coalesce(v, F.lit(float("-inf"))))
+    return F.min_by(v, order)
 
 
 def collapse_deliveries(readings: DataFrame, channels=CHANNELS) -> DataFrame:
     """One row per ``(sensor, ts)``: earliest arrival, copy count, channel values.
 
-    Values come from the earliest copy (copies of one sample carry the same
-    values; see ``copy_order`` for ties). NaN and -999 become NULL. This is a plain hash aggregate on the
-    sample key, so Spark combines copies map-side before the shuffle and a
-    sensor with many samples spreads over many keys.
+    Values come from the earliest copy (see ``earliest_value``); NaN and -999
+    become NULL. This is a plain hash aggregate on the sample key, so Spark
+    combines copies map-side before the shuffle and a sensor with many
+    samples spreads over many keys.
     """
-    chans = [missing_to_null(F.col(c)).alias(c) for c in channels]
-    agg = readings.groupBy("sensor", "ts").agg(
+    return readings.groupBy("sensor", "ts").agg(
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("copies"),
-        F.min_by(F.struct(*chans), copy_order(channels)).alias("_v"),
+        *[earliest_value(c).alias(c) for c in channels],
     )
-    return agg.select("sensor", "ts", "received_at", "copies", *[F.col(f"_v.{c}").alias(c) for c in channels])
 
 
 def classify_samples(samples: DataFrame, sensors: DataFrame) -> DataFrame:

@@ -36,9 +36,7 @@ def _list(cols, fmt="{c}") -> str:
 _SAMPLES = f"""
 samples AS (
     SELECT sensor, ts, min(received_at) AS received_at, count(*) AS copies,
-           arg_min(struct_pack({", ".join(f"{c} := {_nullify(c)}" for c in CHANNELS)}),
-                   struct_pack(r := received_at, k := {" + ".join(f"CAST({_nullify(c)} IS NULL AS INTEGER)" for c in CHANNELS)},
-                               {", ".join(f"k{i} := coalesce({_nullify(c)}, '-inf'::DOUBLE)" for i, c in enumerate(CHANNELS))})) AS v
+           struct_pack({", ".join(f"{c} := arg_min_null({_nullify(c)}, struct_pack(r := received_at, m := {_nullify(c)} IS NULL, v := coalesce({_nullify(c)}, '-inf'::DOUBLE)))" for c in CHANNELS)}) AS v
     FROM sensor_readings GROUP BY sensor, ts
 ),
 classified AS (
