@@ -43,7 +43,7 @@ def read_export_files(spark: SparkSession, paths) -> DataFrame:
     for p in paths:
         if "://" not in p and not glob.glob(p):
             raise FileNotFoundError(p)
-    whole = spark.read.option("wholetext", True).text(paths).select(
+    whole = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("value")
     )
     lines = whole.select("file", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"))
