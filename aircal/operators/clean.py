@@ -19,31 +19,29 @@ from aircal.functions.exprs import missing_to_null, nan_to_null
 REJECT_REASONS = ("unknown_sensor", "before_install", "future")
 
 
-def earliest_value(c: str) -> F.Column:
-    """A channel's value from the sample's earliest copy.
+def collapse_deliveries(readings: DataFrame, channels=CHANNELS) -> DataFrame:
+    """One row per ``(sensor, ts)``: earliest arrival, copy count, channel values.
 
+    Values come from the sample's earliest copy; NaN and -999 become NULL.
     Copies of one sample carry the same values. Should copies delivered at
-    the same instant disagree, the present value wins over a missing one and
-    the smaller over the larger; the rule looks at this channel alone, so
+    the same instant disagree, a present value wins over a missing one and
+    the smaller over the larger; the rule looks at each channel alone, so
     every job picks the same value whichever channels it reads.
-    """
-    v = missing_to_null(F.col(c))
-    order = F.struct(F.col("received_at"), v.isNull(), F.coalesce(v, F.lit(float("-inf"))))
-    return F.min_by(v, order)
 
-
-def collapse_deliveries(readings: DataFrame, channels=CHANNELS) -> DataFrame:
-    """One row per ``(sensor, ts)``: earliest arrival, copy count, channel values.
-
-    Values come from the earliest copy (see ``earliest_value``); NaN and -999
-    become NULL. This is a plain hash aggregate on the sample key, so Spark
-    combines copies map-side before the shuffle and a sensor with many
+    One shuffle on the sample key feeds two hash aggregates with plain
+    numeric buffers: per arrival instant, then per sample. A sensor with many
     samples spreads over many keys.
     """
-    return readings.groupBy("sensor", "ts").agg(
+    c = list(channels)
+    per_arrival = (
+        readings.repartition("sensor", "ts")
+        .groupBy("sensor", "ts", "received_at")
+        .agg(F.count(F.lit(1)).alias("_n"), *[F.min(missing_to_null(F.col(x))).alias(x) for x in c])
+    )
+    return per_arrival.groupBy("sensor", "ts").agg(
         F.min("received_at").alias("received_at"),
-        F.count(F.lit(1)).alias("copies"),
-        *[earliest_value(c).alias(c) for c in channels],
+        F.sum("_n").alias("copies"),
+        *[F.min_by(F.col(x), F.col("received_at")).alias(x) for x in c],
     )
 
 

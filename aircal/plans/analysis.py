@@ -68,6 +68,7 @@ def residual_analysis(spark: SparkSession, source: str, start=None, stop=None, w
         (F.col("ref_no") - F.col("no_w_a")).alias("residual"),
     )
     if write:
+        out = out.persist(StorageLevel.MEMORY_AND_DISK)
         write_table(out, output_path(spark, "analysis", "residuals"), "sensor")
     return out
 
@@ -97,6 +98,7 @@ def correlation_analysis(spark: SparkSession, source: str, start=None, stop=None
     """
     long_df = correlation_long(correlation_set(spark, source, start, stop), ["sensor"], CORRELATION_FIELDS)
     if write:
+        long_df = long_df.persist(StorageLevel.MEMORY_AND_DISK)
         write_csv_per_key(
             matrix_wide(long_df, ["sensor"], CORRELATION_FIELDS), output_path(spark, "correlation", "basic"), "sensor"
         )
@@ -125,6 +127,7 @@ def qc_correlation_analysis(
     masked = mask_out_of_range(correlation_set(spark, source, start, stop), PLAUSIBLE_RANGES)
     long_df = correlation_long(masked, ["sensor"], CORRELATION_FIELDS)
     if write:
+        long_df = long_df.persist(StorageLevel.MEMORY_AND_DISK)
         write_csv_per_key(
             matrix_wide(long_df, ["sensor"], CORRELATION_FIELDS), output_path(spark, "correlation", "qc"), "sensor"
         )

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ def read_sensor_csv(spark: SparkSession, source: str, write: bool = True) -> Dat
     """
     classified = _classified(spark, source)
     if write:
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         write_table(X.quarantine_from_lines(classified), output_path(spark, "exports", "quarantine"))
     return X.readings_from_lines(classified)
 
@@ -94,5 +96,6 @@ def merge_exports_into_readings(spark: SparkSession, source: str, write: bool =
     )
     merged = feed.unionByName(extra)
     if write:
+        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
         write_by_day(merged, output_path(spark, "merged", "sensor_readings"), "ts")
     return merged

@@ -8,6 +8,7 @@ the computed DataFrame.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,25 +34,22 @@ def ingest_sensor_readings(spark: SparkSession, source: str, write: bool = True)
     """
     t = Tables(spark, source)
     samples = C.classify_samples(C.collapse_deliveries(t.sensor_readings(CHANNELS), CHANNELS), t.sensors())
+    if not write:
+        return samples.where(F.col("reason").isNull()).select("sensor", "ts", "received_at", *CHANNELS)
+    # Computed once, then written twice and returned.
+    samples = samples.persist(StorageLevel.MEMORY_AND_DISK)
     clean = samples.where(F.col("reason").isNull()).select("sensor", "ts", "received_at", *CHANNELS)
-    if write:
-        samples = samples.persist()
-        write_by_day(
-            samples.where(F.col("reason").isNull()).select("sensor", "ts", "received_at", *CHANNELS),
-            output_path(spark, "clean", "sensor_readings"),
+    write_by_day(clean, output_path(spark, "clean", "sensor_readings"), "ts")
+    write_table(
+        samples.where(F.col("reason").isNotNull()).select(
+            "sensor",
             "ts",
-        )
-        write_table(
-            samples.where(F.col("reason").isNotNull()).select(
-                "sensor",
-                "ts",
-                "reason",
-                F.col("copies").cast("long").alias("copies"),
-                F.col("received_at").alias("first_received"),
-            ),
-            output_path(spark, "clean", "sensor_quarantine"),
-        )
-        samples.unpersist()
+            "reason",
+            F.col("copies").cast("long").alias("copies"),
+            F.col("received_at").alias("first_received"),
+        ),
+        output_path(spark, "clean", "sensor_quarantine"),
+    )
     return clean
 
 
@@ -67,6 +65,7 @@ def ingest_station_readings(spark: SparkSession, source: str, write: bool = True
     """Current station series: the latest publication of each station period."""
     cur = current_stations(spark, source, POLLUTANTS)
     if write:
+        cur = cur.persist(StorageLevel.MEMORY_AND_DISK)
         write_table(cur, output_path(spark, "clean", "station_readings"), "period_min")
     return cur
 
@@ -84,6 +83,7 @@ def hourly_sensor_means(spark: SparkSession, source: str, write: bool = True) ->
     hours = hourly_means(clean_readings(spark, source, CHANNELS), ["sensor"], CHANNELS)
     hours = hours.select("sensor", "hour", F.col("n").cast("long").alias("n"), *CHANNELS)
     if write:
+        hours = hours.persist(StorageLevel.MEMORY_AND_DISK)
         write_by_day(hours, output_path(spark, "hourly", "sensor_means"), "hour")
     return hours
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +77,7 @@ def backtest(
         "sensor", "hour", F.col("target").alias("truth"), "prediction"
     )
     if write:
+        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
         write_table(scored, output_path(spark, "backtest", "predictions"), "sensor")
     return scored
 
@@ -91,5 +93,6 @@ def virtual_sensor_estimates(
     hours = sensor_hours(spark, source, LINEAR_FEATURES).where(F.col("hour") >= F.lit(utc(cut)))
     est = _score_loaded(hours, loaded, "estimate").select("sensor", "hour", "estimate")
     if write:
+        est = est.persist(StorageLevel.MEMORY_AND_DISK)
         write_by_day(est, output_path(spark, "virtual", "estimates"), "hour")
     return est
