@@ -53,21 +53,33 @@ def with_previous(df: DataFrame, keys, ts: str, values=(), unit: str = "hour") -
     return out.drop(*drop)
 
 
-def running_count(df: DataFrame, keys, ts: str, flag, out: str, unit: str = "hour") -> DataFrame:
-    """Add ``out``: how many rows of the series up to and including this one have ``flag``.
+def running_counts(df: DataFrame, keys, ts: str, flags: dict, unit: str = "hour") -> DataFrame:
+    """Add one column per ``flags`` entry: how many rows of the series up to and
+    including this one have that flag.
 
     Equivalent to ``sum(flag) over (partition by keys order by ts)``, computed
-    per bucket plus the total of all earlier buckets of the series.
+    per bucket plus the totals of all earlier buckets of the series. All flags
+    share the same two windows.
     """
     keys = list(keys)
-    flag = F.col(flag) if isinstance(flag, str) else flag
-    d = _with_bucket(df, ts, unit).withColumn("_flag", flag.cast("long"))
-    per = d.groupBy(*keys, BUCKET).agg(F.sum("_flag").alias("_in_bucket"))
+    d = _with_bucket(df, ts, unit)
+    for name, flag in flags.items():
+        flag = F.col(flag) if isinstance(flag, str) else flag
+        d = d.withColumn(f"_f_{name}", flag.cast("long"))
+    per = d.groupBy(*keys, BUCKET).agg(*[F.sum(f"_f_{n}").alias(f"_in_{n}") for n in flags])
     wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    per = per.select(*keys, BUCKET, F.coalesce(F.sum("_in_bucket").over(wb), F.lit(0)).alias("_before"))
+    per = per.select(
+        *keys, BUCKET, *[F.coalesce(F.sum(f"_in_{n}").over(wb), F.lit(0)).alias(f"_before_{n}") for n in flags]
+    )
     wr = Window.partitionBy(*keys, BUCKET).orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
-    d = d.withColumn("_within", F.sum("_flag").over(wr)).join(per, [*keys, BUCKET])
-    return d.withColumn(out, F.col("_before") + F.col("_within")).drop(BUCKET, "_flag", "_within", "_before")
+    d = d.select("*", *[F.sum(f"_f_{n}").over(wr).alias(f"_within_{n}") for n in flags]).join(per, [*keys, BUCKET])
+    d = d.withColumns({n: F.col(f"_before_{n}") + F.col(f"_within_{n}") for n in flags})
+    return d.drop(BUCKET, *[f"_{p}_{n}" for n in flags for p in ("f", "within", "before")])
+
+
+def running_count(df: DataFrame, keys, ts: str, flag, out: str, unit: str = "hour") -> DataFrame:
+    """Add ``out``: how many rows of the series up to and including this one have ``flag``."""
+    return running_counts(df, keys, ts, {out: flag}, unit)
 
 
 def positions(df: DataFrame, keys, ts: str, unit: str = "day") -> DataFrame:
@@ -105,24 +117,39 @@ def sessions(df: DataFrame, keys, ts: str, max_silence_minutes: float) -> DataFr
     ).drop("_session")
 
 
-def constant_runs(long_df: DataFrame, keys, ts: str, value: str, min_length: int) -> DataFrame:
-    """Maximal runs of one repeated non-NULL value over consecutive rows.
+def constant_runs(df: DataFrame, keys, ts: str, values, min_length: int) -> DataFrame:
+    """Maximal runs of one repeated non-NULL value over consecutive rows, per value column.
 
-    ``long_df`` has one row per series instant (NULL values included, as a
-    NULL ends a run). Returns runs of at least ``min_length`` rows.
+    ``df`` has one row per series instant with one column per watched value
+    (NULL values included, as a NULL ends a run). Previous values and run
+    numbers of all columns come from one pass of shared windows; only then are
+    the columns stacked. Returns ``keys, field, run_start, run_end, value,
+    length`` for runs of at least ``min_length`` rows.
     """
     keys = list(keys)
-    p = with_previous(long_df.select(*keys, ts, value), keys, ts, [value])
-    change = (
-        F.col(value).isNull()
-        | F.col(f"prev_{value}").isNull()
-        | (F.col(value) != F.col(f"prev_{value}"))
+    values = list(values)
+    p = with_previous(df.select(*keys, ts, *values), keys, ts, values)
+    changes = {
+        f"_run_{v}": F.col(v).isNull() | F.col(f"prev_{v}").isNull() | (F.col(v) != F.col(f"prev_{v}"))
+        for v in values
+    }
+    numbered = running_counts(p, keys, ts, changes)
+    stacked = numbered.select(
+        *keys,
+        ts,
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(v).alias("field"), F.col(v).alias("value"), F.col(f"_run_{v}").alias("_run"))
+                    for v in values
+                ]
+            )
+        ),
     )
-    numbered = running_count(p, keys, ts, change, "_run")
-    runs = numbered.where(F.col(value).isNotNull()).groupBy(*keys, "_run").agg(
+    runs = stacked.where(F.col("value").isNotNull()).groupBy(*keys, "field", "_run").agg(
         F.min(ts).alias("run_start"),
         F.max(ts).alias("run_end"),
-        F.first(value).alias("value"),
+        F.first("value").alias("value"),
         F.count(F.lit(1)).alias("length"),
     )
     return runs.where(F.col("length") >= min_length).drop("_run")

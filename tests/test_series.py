@@ -47,7 +47,7 @@ def test_gaps_sessions_and_runs_match_a_scan(spark):
     df = spark.createDataFrame(rows, "sensor string, ts timestamp, v double")
     g = {(r.sensor, utc(r.gap_start)) for r in gaps(df, ["sensor"], "ts", 60).collect()}
     ses = {(r.sensor, utc(r.session_start), r.samples) for r in sessions(df, ["sensor"], "ts", 30).collect()}
-    runs = {(r.sensor, utc(r.run_start), r.length) for r in constant_runs(df, ["sensor"], "ts", "v", 3).collect()}
+    runs = {(r.sensor, utc(r.run_start), r.length) for r in constant_runs(df, ["sensor"], "ts", ["v"], 3).collect()}
     eg, es, er = set(), set(), set()
     for s in ("a", "b"):
         seq = sorted((t, v) for x, t, v in rows if x == s)
