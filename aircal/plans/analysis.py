@@ -53,7 +53,7 @@ def residual_analysis(spark: SparkSession, source: str, start=None, stop=None, w
     it shows how far the raw signal is from the reference.
     """
     fields = ["raw_adc_no_w", "raw_adc_no_a"]
-    inputs = hour_range_filter(sensor_hours(spark, source, fields), start, stop).drop("n")
+    inputs = sensor_hours(spark, source, fields, start=start, stop=stop).drop("n")
     inputs = remove_outliers(inputs, ["sensor"], fields)
     targets = hour_range_filter(station_hours(spark, source, ["ref_no"]), start, stop)
     targets = remove_outliers(targets, ["station"], ["ref_no"])

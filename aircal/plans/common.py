@@ -19,10 +19,20 @@ from aircal.sources.tables import Tables
 DATA_END = DATA_ORIGIN + dt.timedelta(days=28)
 
 
-def clean_readings(spark: SparkSession, source: str, channels=CHANNELS) -> DataFrame:
-    """Clean sensor series restricted to ``channels`` (the scan reads only those)."""
+def clean_readings(spark: SparkSession, source: str, channels=CHANNELS, start=None, stop=None) -> DataFrame:
+    """Clean sensor series restricted to ``channels`` (the scan reads only those).
+
+    ``start``/``stop`` bound ``ts`` right at the scan, so parquet skips row
+    groups outside the range; all copies of a sample share its ``ts``, so the
+    bound never splits a sample's deliveries.
+    """
     t = Tables(spark, source)
-    return C.clean_sensor_readings(t.sensor_readings(channels), t.sensors(), channels)
+    raw = t.sensor_readings(channels)
+    if start is not None:
+        raw = raw.where(F.col("ts") >= F.lit(utc(start)))
+    if stop is not None:
+        raw = raw.where(F.col("ts") < F.lit(utc(stop)))
+    return C.clean_sensor_readings(raw, t.sensors(), channels)
 
 
 def current_stations(spark: SparkSession, source: str, pollutants=POLLUTANTS) -> DataFrame:
@@ -30,9 +40,21 @@ def current_stations(spark: SparkSession, source: str, pollutants=POLLUTANTS) ->
     return C.current_station_readings(t.station_readings(pollutants), pollutants)
 
 
-def sensor_hours(spark: SparkSession, source: str, fields=LINEAR_FEATURES, complete: bool = True) -> DataFrame:
-    """Hourly sensor means of ``fields``; with ``complete``, hours with a NULL field dropped."""
-    hours = hourly_means(clean_readings(spark, source, fields), ["sensor"], fields)
+def sensor_hours(
+    spark: SparkSession, source: str, fields=LINEAR_FEATURES, complete: bool = True, start=None, stop=None
+) -> DataFrame:
+    """Hourly sensor means of ``fields`` for hours in ``[start, stop)``; with
+    ``complete``, hours with a NULL field dropped.
+
+    An hour starting at or after ``start`` holds only readings at or after the
+    start of ``start``'s hour, and one before ``stop`` only readings before
+    ``stop`` plus an hour, so those looser bounds go to the scan and the exact
+    ones to the hours.
+    """
+    scan_start = None if start is None else utc(start).replace(minute=0, second=0, microsecond=0)
+    scan_stop = None if stop is None else utc(stop) + dt.timedelta(hours=1)
+    hours = hourly_means(clean_readings(spark, source, fields, scan_start, scan_stop), ["sensor"], fields)
+    hours = hour_range_filter(hours, start, stop)
     return drop_missing(hours, fields) if complete else hours
 
 
@@ -69,7 +91,7 @@ def calibration_set(
     (or the station fields by name when ``station_fields`` is given).
     """
     sensor_fields = list(sensor_fields)
-    inputs = hour_range_filter(sensor_hours(spark, source, sensor_fields), start, stop).drop("n")
+    inputs = sensor_hours(spark, source, sensor_fields, start=start, stop=stop).drop("n")
     colocations = Tables(spark, source).colocations()
     placed = place(inputs, colocations, ["sensor"], "hour")
     if station_fields is None:

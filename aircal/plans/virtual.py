@@ -90,7 +90,7 @@ def virtual_sensor_estimates(
     inputs, station value or not: the fleet's calibrated output."""
     root = output_path(spark, "models", "virtual")
     loaded = _fit_and_register(spark, source, target, cut, version, root)
-    hours = sensor_hours(spark, source, LINEAR_FEATURES).where(F.col("hour") >= F.lit(utc(cut)))
+    hours = sensor_hours(spark, source, LINEAR_FEATURES, start=cut)
     est = _score_loaded(hours, loaded, "estimate").select("sensor", "hour", "estimate")
     if write:
         est = est.persist(StorageLevel.MEMORY_AND_DISK)
