@@ -6,9 +6,10 @@ rows of the same series with the smallest Euclidean distance over the
 
 Exact search compares every query row with every training row of its
 series. To keep each task bounded whatever a series' length, both sides are
-cut into blocks of ``block_rows`` consecutive rows; every (query block,
-training block) pair of a series is one cogroup task that computes its
-distance matrix with NumPy and keeps only each query row's local top ``k``.
+cut into blocks by calendar period of the order column (a week of hourly
+rows holds at most 168); every (query block, training block) pair of a
+series is one cogroup task that computes its distance matrix with NumPy and
+keeps only each query row's local top ``k``.
 The global top ``k`` of a query row is contained in the union of its local
 top ``k`` lists, so a final small window over those candidates gives the
 exact answer. No task ever holds more than two blocks.
@@ -22,18 +23,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aircal.operators.series import positions
 
 
 def _fresh(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).alias(c) for c in df.columns])
 
 
-def _blocked(df: DataFrame, keys, order: str, block_rows: int, name: str) -> DataFrame:
-    p = positions(df, keys, order)
-    return p.withColumn(name, F.floor((F.col("position") - 1) / F.lit(block_rows)).cast("long")).drop(
-        "position", "series_rows"
-    )
+def _blocked(df: DataFrame, order: str, block_unit: str, name: str) -> DataFrame:
+    return df.withColumn(name, F.date_trunc(block_unit, F.col(order)))
 
 
 def knn_predict(
@@ -44,14 +41,14 @@ def knn_predict(
     target: str = "target",
     order: str = "hour",
     k: int = 5,
-    block_rows: int = 2048,
+    block_unit: str = "week",
     out: str = "prediction",
 ) -> DataFrame:
     """Return ``keys..., order, out`` for every query row whose series has training rows."""
     keys = list(keys)
     features = list(features)
-    tr = _blocked(train.select(*keys, order, *features, target), keys, order, block_rows, "_tb")
-    qu = _blocked(query.select(*keys, order, *features), keys, order, block_rows, "_qb")
+    tr = _blocked(train.select(*keys, order, *features, target), order, block_unit, "_tb")
+    qu = _blocked(query.select(*keys, order, *features), order, block_unit, "_qb")
     grid = qu.select(*keys, "_qb").distinct().join(tr.select(*keys, "_tb").distinct(), keys)
     # Fresh column identities on each side: both sides descend from one plan.
     left = _fresh(qu.join(grid, [*keys, "_qb"]))
