@@ -45,6 +45,16 @@ def minute_partials(df: DataFrame, keys, fields, origin: dt.datetime, ts: str =
     return df.groupBy(*keys, bucket_start(ts, 1, origin).alias("minute")).agg(*aggs)
 
 
+def for_each_width(partials: DataFrame, widths, width_col: str = "width_min") -> DataFrame:
+    """Repeat each partial row once per bucket width, as column ``width_col``.
+
+    The widths are a short fixed list, expanded in place by ``explode`` (no
+    join); the rollup that follows aggregates partially in the same stage, so
+    only bucket rows are shuffled.
+    """
+    return partials.withColumn(width_col, F.explode(F.array(*[F.lit(int(w)) for w in widths])))
+
+
 def rollup_partials(
     partials: DataFrame, keys, fields, width_col: str, origin: dt.datetime, out: str = "bucket"
 ) -> DataFrame:

@@ -25,6 +25,7 @@ from aircal.operators.correlate import (
     mask_out_of_range,
     matrix_wide,
 )
+from aircal.operators.drift import drift_alerts
 from aircal.operators.placement import place
 from aircal.operators.prepare import electrode_differences, outlier_rows, remove_outliers
 from aircal.plans.common import calibration_set, hour_range_filter, sensor_hours, station_hours
@@ -181,3 +182,22 @@ def rolling_correlation(spark: SparkSession, source: str, days: int = 7, target:
     return agg.join(have_rows, ["sensor", "eval_day"], "left_semi").select(
         "sensor", F.col("eval_day").alias("day"), "n", F.when(F.col("n") >= 2, F.col("r")).alias("r")
     )
+
+
+@job
+def sensor_drift_alerts(
+    spark: SparkSession,
+    source: str,
+    target: str = "ref_no2",
+    baseline_days: int = 7,
+    z_threshold: float = 3.0,
+    min_days: int = 3,
+) -> DataFrame:
+    """Sensors whose daily gap between station NO2 and the NO2 electrode
+    difference has left its own baseline for several days in a row.
+
+    See ``aircal.operators.drift.drift_alerts`` for the rule; one row per
+    alert: ``sensor, first_day, last_day, days, direction, mean_shift, max_z``.
+    """
+    gaps = calibration_set(spark, source, target).select("sensor", "hour", (F.col("target") - F.col("no2_w_a")).alias("gap"))
+    return drift_alerts(gaps, baseline_days, z_threshold, min_days)

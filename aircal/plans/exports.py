@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aircal.config import broadcast_if_small, job, output_path, utc
 from aircal.fields import CHANNELS, LINEAR_FEATURES
+from aircal.operators import clean as C
 from aircal.plans.common import clean_readings
 from aircal.sources import exports as X
 from aircal.sources.sinks import write_by_day, write_table
@@ -99,3 +100,54 @@ def merge_exports_into_readings(spark: SparkSession, source: str, write: bool =
         merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
         write_by_day(merged, output_path(spark, "merged", "sensor_readings"), "ts")
     return merged
+
+
+@job
+def export_backfill_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Per sensor and day with export samples: what the CSV backfill adds.
+
+    ``feed_samples`` counts the day's clean feed samples, ``export_samples``
+    the distinct instants the exports hold for that known sensor,
+    ``added`` those the feed lacks (the rows the backfill merge appends) and
+    ``already_in_feed`` the rest.
+
+    Only the sensor-days the exports touch are cleaned: raw deliveries are
+    cut to those days before the copy collapse (all copies of a sample share
+    its day), so the work follows the size of the exports, not of the feed.
+    Feed and export keys then meet in one aggregate on ``(sensor, ts)``.
+    """
+    t = Tables(spark, source)
+    known = broadcast_if_small(t.sensors(["sensor"]))
+    readings = X.readings_from_lines(_classified(spark, source))
+    exported = (
+        readings.where(F.col("field").isin(list(CHANNELS)))
+        .join(known, "sensor", "left_semi")
+        .select("sensor", "ts")
+        .distinct()
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    export_days = broadcast_if_small(exported.select("sensor", F.to_date("ts").alias("day")).distinct())
+    raw = (
+        t.sensor_readings([])
+        .withColumn("day", F.to_date("ts"))
+        .join(export_days, ["sensor", "day"], "left_semi")
+        .drop("day")
+    )
+    feed = C.clean_sensor_readings(raw, t.sensors(), [])
+    keys = feed.select("sensor", "ts", F.lit(1).alias("in_feed"), F.lit(0).alias("in_export")).unionByName(
+        exported.select("sensor", "ts", F.lit(0).alias("in_feed"), F.lit(1).alias("in_export"))
+    )
+    per_sample = keys.groupBy("sensor", "ts").agg(F.max("in_feed").alias("f"), F.max("in_export").alias("x"))
+    daily = per_sample.groupBy("sensor", F.to_date("ts").alias("day")).agg(
+        F.sum("f").alias("feed_samples"),
+        F.sum("x").alias("export_samples"),
+        F.sum(F.col("x") * (1 - F.col("f"))).alias("added"),
+    )
+    return daily.where(F.col("export_samples") > 0).select(
+        "sensor",
+        "day",
+        "feed_samples",
+        "export_samples",
+        "added",
+        (F.col("export_samples") - F.col("added")).alias("already_in_feed"),
+    )

@@ -513,3 +513,53 @@ FROM (
            END AS reason
     FROM run_configs r CROSS JOIN known k LEFT JOIN placed p ON p.run_id = r.run_id
 ) r LEFT JOIN placed p ON p.run_id = r.run_id"""
+
+# Drift alerts with the default baseline of 7 days, 3 standard errors and runs of 3 days.
+SENSOR_DRIFT_ALERTS = _with(_SAMPLES, _HOURLY, _STATIONS, _PLACED, _calibration_cte("ref_no2")) + """
+, gaps AS (
+    SELECT sensor, CAST(hour AS DATE) AS day, target - no2_w_a AS gap,
+           min(CAST(hour AS DATE)) OVER (PARTITION BY sensor) AS first_day
+    FROM calib
+),
+base AS (
+    SELECT sensor, avg(gap) AS base_mean, stddev_pop(gap) AS base_sd
+    FROM gaps WHERE day < first_day + INTERVAL 7 DAY GROUP BY sensor
+),
+days AS (
+    SELECT g.sensor, g.day, avg(g.gap) - any_value(b.base_mean) AS shift,
+           (avg(g.gap) - any_value(b.base_mean)) / (any_value(b.base_sd) / sqrt(count(*))) AS z
+    FROM gaps g JOIN base b ON b.sensor = g.sensor
+    WHERE g.day >= g.first_day + INTERVAL 7 DAY AND b.base_sd > 0
+    GROUP BY g.sensor, g.day
+),
+flagged AS (
+    SELECT *, CASE WHEN z > 0 THEN 'up' ELSE 'down' END AS direction FROM days WHERE abs(z) > 3
+),
+islands AS (
+    SELECT *, day - CAST(row_number() OVER (PARTITION BY sensor, direction ORDER BY day) AS INTEGER) AS run
+    FROM flagged
+)
+SELECT sensor, min(day) AS first_day, max(day) AS last_day, count(*) AS days, direction,
+       avg(shift) AS mean_shift, max(abs(z)) AS max_z
+FROM islands GROUP BY sensor, direction, run HAVING count(*) >= 3"""
+
+EXPORT_BACKFILL_AUDIT = _with(_SAMPLES, _EXPORT_STATUS) + f"""
+, x_keys AS (
+    SELECT DISTINCT sensor, ts FROM x_readings
+    WHERE field IN ({_list(CHANNELS, "'{c}'")}) AND sensor IN (SELECT sensor FROM sensors)
+),
+x_days AS (SELECT DISTINCT sensor, CAST(ts AS DATE) AS day FROM x_keys),
+feed_daily AS (
+    SELECT c.sensor, CAST(c.ts AS DATE) AS day, count(*) AS feed_samples
+    FROM clean c GROUP BY c.sensor, CAST(c.ts AS DATE)
+),
+x_daily AS (
+    SELECT x.sensor, CAST(x.ts AS DATE) AS day, count(*) AS export_samples,
+           count(*) FILTER (WHERE c.ts IS NULL) AS added
+    FROM x_keys x LEFT JOIN clean c ON c.sensor = x.sensor AND c.ts = x.ts
+    GROUP BY x.sensor, CAST(x.ts AS DATE)
+)
+SELECT d.sensor, d.day, coalesce(f.feed_samples, 0) AS feed_samples, x.export_samples, x.added,
+       x.export_samples - x.added AS already_in_feed
+FROM x_days d JOIN x_daily x ON x.sensor = d.sensor AND x.day = d.day
+LEFT JOIN feed_daily f ON f.sensor = d.sensor AND f.day = d.day"""

@@ -23,6 +23,7 @@ CHECKED = [
     (analysis.qc_correlation_analysis, S.QC_CORRELATION_MATRIX),
     (analysis.daily_residual_drift, S.DAILY_RESIDUAL_DRIFT),
     (analysis.rolling_correlation, S.ROLLING_CORRELATION),
+    (analysis.sensor_drift_alerts, S.SENSOR_DRIFT_ALERTS),
     (monitoring.daily_sensor_completeness, S.DAILY_SENSOR_COMPLETENESS),
     (monitoring.sensor_gaps, S.SENSOR_GAPS),
     (monitoring.online_sessions, S.ONLINE_SESSIONS),
@@ -39,6 +40,7 @@ CHECKED = [
     (exports.csv_span_filter, S.EXPORT_READINGS_IN_SPAN),
     (exports.export_file_audit, S.EXPORT_FILE_AUDIT),
     (exports.merge_exports_into_readings, S.MERGED_SENSOR_READINGS),
+    (exports.export_backfill_audit, S.EXPORT_BACKFILL_AUDIT),
     (calibration.chronological_split, S.CHRONOLOGICAL_SPLIT),
     (calibration.knn_calibration, S.KNN_CALIBRATION),
     (calibration.series_overview, S.SERIES_OVERVIEW),
