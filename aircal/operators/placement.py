@@ -7,7 +7,7 @@ so intervals of one sensor may overlap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aircal.config import broadcast_if_small
@@ -17,6 +17,42 @@ def _covers(instant) -> F.Column:
     return (F.col("valid_from") <= instant) & (F.col("valid_to").isNull() | (instant < F.col("valid_to")))
 
 
+def placement_segments(colocations: DataFrame) -> DataFrame:
+    """Each sensor's timeline cut at every placement boundary, one station per piece.
+
+    Returns ``sensor, seg_start, seg_end, station, colocation_id`` for the
+    pieces ``[seg_start, seg_end)`` (``seg_end`` NULL when open) that exactly
+    one station covers, with the smallest covering id. The set of covering
+    placements is constant between consecutive boundaries, so testing the
+    piece's start decides it for every instant inside. Built from the
+    colocation table alone; the window holds one sensor's boundaries.
+    """
+    bounds = (
+        colocations.select("sensor", F.col("valid_from").alias("seg_start"))
+        .unionByName(colocations.where(F.col("valid_to").isNotNull()).select("sensor", F.col("valid_to").alias("seg_start")))
+        .distinct()
+    )
+    pieces = bounds.withColumn("seg_end", F.lead("seg_start").over(Window.partitionBy("sensor").orderBy("seg_start")))
+    cover = colocations.select(
+        F.col("sensor").alias("_p_sensor"), "station", "colocation_id", "valid_from", "valid_to"
+    )
+    cand = pieces.join(cover, (F.col("sensor") == F.col("_p_sensor")) & _covers(F.col("seg_start")))
+    agg = cand.groupBy("sensor", "seg_start", "seg_end").agg(
+        F.min("station").alias("station"),
+        F.max("station").alias("_max_station"),
+        F.min("colocation_id").alias("colocation_id"),
+    )
+    return agg.where(F.col("station") == F.col("_max_station")).drop("_max_station")
+
+
+def _attach(df: DataFrame, colocations: DataFrame, at: str) -> DataFrame:
+    segs = broadcast_if_small(
+        placement_segments(colocations).select(F.col("sensor").alias("_s_sensor"), "seg_start", "seg_end", "station", "colocation_id")
+    )
+    inside = (F.col("seg_start") <= F.col(at)) & (F.col("seg_end").isNull() | (F.col(at) < F.col("seg_end")))
+    return df.join(segs, (F.col("sensor") == F.col("_s_sensor")) & inside).drop("_s_sensor", "seg_start", "seg_end")
+
+
 def station_at(instants: DataFrame, colocations: DataFrame, keys=("sensor",), at: str = "hour") -> DataFrame:
     """Station of each ``(keys, at)`` row, when exactly one station covers it.
 
@@ -24,30 +60,21 @@ def station_at(instants: DataFrame, colocations: DataFrame, keys=("sensor",), at
     id. Instants covered by no placement, or by two different stations, are
     absent; overlapping entries for one station count once.
 
-    The lookup is an equi-join on the sensor plus a range condition; the
-    colocation table is broadcast once its size is checked, so the (large)
-    instant side is not shuffled for it.
+    The lookup is an equi-join on the sensor plus a range condition against
+    non-overlapping placement pieces (see ``placement_segments``), broadcast
+    once their size is checked: every instant meets at most one piece, so
+    the (large) instant side is neither shuffled nor multiplied.
     """
     keys = list(keys)
-    placements = broadcast_if_small(
-        colocations.select(
-            F.col("sensor").alias("_p_sensor"), "station", "colocation_id", "valid_from", "valid_to"
-        )
-    )
-    cand = instants.select(*keys, at).join(placements, (F.col("sensor") == F.col("_p_sensor")) & _covers(F.col(at)))
-    agg = cand.groupBy(*keys, at).agg(
-        F.min("station").alias("station"),
-        F.max("station").alias("_max_station"),
-        F.min("colocation_id").alias("colocation_id"),
-    )
-    return agg.where(F.col("station") == F.col("_max_station")).drop("_max_station")
+    return _attach(instants.select(*keys, at), colocations, at)
 
 
 def place(df: DataFrame, colocations: DataFrame, keys=("sensor",), at: str = "hour") -> DataFrame:
-    """Attach ``station`` to every row of ``df`` whose instant has one station."""
-    keys = list(keys)
-    lookup = station_at(df.select(*keys, at), colocations, keys, at).drop("colocation_id")
-    return df.join(lookup, [*keys, at])
+    """Attach ``station`` to every row of ``df`` whose instant has one station.
+
+    One pass over ``df``: no lookup is derived from ``df`` and joined back.
+    """
+    return _attach(df, colocations, at).drop("colocation_id")
 
 
 def overlapping_placements(colocations: DataFrame) -> DataFrame:
