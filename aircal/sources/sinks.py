@@ -12,18 +12,26 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> DataFrame:
+    """Write ``df`` as parquet (partitioned by ``partition_by``) and read it back.
+
+    The read uses the written schema (partition columns last, as stored), so
+    an empty result reads back as an empty table and partition values keep
+    their types instead of being guessed from folder names.
+    """
     spark = df.sparkSession
+    cols = [] if not partition_by else ([partition_by] if isinstance(partition_by, str) else list(partition_by))
     w = df.write.mode(mode)
-    if partition_by:
-        cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+    if cols:
         # One writer task per partition value keeps the file count per partition low.
         df = df.repartition(*cols)
         w = df.write.mode(mode).partitionBy(*cols)
     w.parquet(path)
-    return spark.read.parquet(path)
+    stored = T.StructType([f for f in df.schema.fields if f.name not in cols] + [df.schema[c] for c in cols])
+    return spark.read.schema(stored).parquet(path)
 
 
 def write_by_day(df: DataFrame, path: str, ts_col: str, mode: str = "overwrite") -> DataFrame:
