@@ -10,6 +10,7 @@ instant and value before it, or the running count up to it).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,7 +107,8 @@ def gaps(df: DataFrame, keys, ts: str, min_gap_minutes: float) -> DataFrame:
 def sessions(df: DataFrame, keys, ts: str, max_silence_minutes: float) -> DataFrame:
     """Online sessions: consecutive samples at most ``max_silence_minutes`` apart."""
     keys = list(keys)
-    p = with_previous(df.select(*keys, ts), keys, ts)
+    # Session numbering reads the previous instants in two branches; compute them once.
+    p = with_previous(df.select(*keys, ts), keys, ts).persist(StorageLevel.MEMORY_AND_DISK)
     silence = F.lit(int(max_silence_minutes * 60_000_000))
     starts = F.col(f"prev_{ts}").isNull() | (
         (F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"prev_{ts}"))) > silence
@@ -128,7 +130,8 @@ def constant_runs(df: DataFrame, keys, ts: str, values, min_length: int) -> Data
     """
     keys = list(keys)
     values = list(values)
-    p = with_previous(df.select(*keys, ts, *values), keys, ts, values)
+    # Run numbering reads the previous values in two branches; compute them once.
+    p = with_previous(df.select(*keys, ts, *values), keys, ts, values).persist(StorageLevel.MEMORY_AND_DISK)
     changes = {
         f"_run_{v}": F.col(v).isNull() | F.col(f"prev_{v}").isNull() | (F.col(v) != F.col(f"prev_{v}"))
         for v in values

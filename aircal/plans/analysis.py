@@ -78,7 +78,8 @@ def residual_analysis(spark: SparkSession, source: str, start=None, stop=None, w
 def outlier_hours(spark: SparkSession, source: str, threshold: float = 3.0) -> DataFrame:
     """Hourly sensor rows the outlier rule removes, one row per triggering field."""
     fields = list(LINEAR_FEATURES)
-    hours = sensor_hours(spark, source, fields).drop("n")
+    # Series statistics and the rows they judge come from the same hours; build them once.
+    hours = sensor_hours(spark, source, fields).drop("n").persist(StorageLevel.MEMORY_AND_DISK)
     return outlier_rows(hours, ["sensor"], fields, "hour", threshold).select("sensor", "hour", "field", "value", "z")
 
 
