@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aircal.config import output_path
 
@@ -77,17 +78,27 @@ def word_spans(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray | None =
     return np.flatnonzero(inside & (~before | edge[:-1])), np.flatnonzero(inside & (~after | edge[1:])) + 1
 
 
+def hash_spans(data: np.ndarray, *spans: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+    """64-bit hashes of byte ranges, for each pair of starts and ends; A to Z count as a to z."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[LOWER[data]] * powers(_BASE, len(data)), out=sums[1:])
+    back = powers(_BASE_INVERSE, len(data) + 1)
+    return [mix((sums[ends] - sums[starts]) * back[starts]) for starts, ends in spans]
+
+
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of each word, and the word numbers at which the texts start and end.
 
-    Words are separated by ASCII white space; A to Z count as a to z.
+    Words are separated by ASCII white space.
     """
     data, bounds = text_bytes(texts)
     starts, ends = word_spans(data, bounds)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[LOWER[data]] * powers(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(data) + 1)[starts])
-    return hashes, np.searchsorted(starts, bounds)
+    return hash_spans(data, (starts, ends))[0], np.searchsorted(starts, bounds)
+
+
+def sampled(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows, picked by a hash of ``doc_id``: the same ones in every run."""
+    return rows.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
 
 
 def prepare_batches(spark: SparkSession) -> None:
