@@ -128,7 +128,7 @@ def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     return out / norms(starts)[:, None]
 
 
-def fit_machine(toxic: dict[str, int], clean: list[str], rounds: int = 50, penalty: float = 1e-4) -> np.ndarray:
+def fit_machine(toxic: dict[str, int], clean: list[str], rounds: int = 50, penalty: float = 3e-4) -> np.ndarray:
     """Subsequence weights of a squared-hinge machine between toxic words, with their counts, and clean ones."""
     counts, toxic = np.array(list(toxic.values()), float), list(toxic)
     marks = (toxic[: LANDMARKS // 2] + clean)[:LANDMARKS]
@@ -176,7 +176,7 @@ def train_toxicity_model(texts: list[str], toxic: list[int], toxic_share: float
     if not suspects or not clean:
         return ToxicityModel(np.zeros(32**4, np.float32), 0.0, float(np.log(1e-3)))
     hard = clean[:2000]
-    for _ in range(3):
+    for _ in range(6):
         weights = fit_machine({w: seen[True][w] for w in suspects}, hard)
         symbols, starts, _ = letters(pa.array(clean))
         worst = np.argsort(-word_scores(weights, symbols, starts), kind="stable")[:1000]
