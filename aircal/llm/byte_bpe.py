@@ -16,7 +16,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,10 +28,10 @@ _REMEMBERED = 400_000
 _NONE = np.int64(1) << 50
 
 
-def read_ranks(spark: SparkSession, path: str) -> list[bytes]:
+def read_ranks(path: str) -> list[bytes]:
     """Tokens by rank, from a file with a base64 token and its rank in each line."""
-    rows = spark.read.text(path).where("value <> ''").collect()  # one row per token
-    pairs = sorted((int(rank), base64.b64decode(token)) for token, rank in (r.value.split() for r in rows))
+    with open(path, "rb") as lines:
+        pairs = sorted((int(rank), base64.b64decode(token)) for token, rank in (x.split() for x in lines if x.strip()))
     if [rank for rank, _ in pairs] != list(range(len(pairs))):
         raise ValueError("the ranks of a vocabulary must run from 0 without gaps")
     return [token for _, token in pairs]
