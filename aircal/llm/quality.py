@@ -17,6 +17,7 @@ from aircal.llm.words import sampled
 BUCKETS = 1 << 16
 # At most this many trusted documents make the target; the corpus counts cover all texts.
 TRUSTED_TEXTS = 20_000
+PRIOR = 20
 LEAST_RATIO = -0.12
 LEAST_WORDS = 10
 REPEAT_WINDOW = 5
@@ -62,7 +63,10 @@ def repeated_words(hashes: Column) -> Column:
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row: for each bucket the log of its share in trusted text over its share in all text.
 
-    Tasks count into at most ``BUCKETS`` rows each before anything is shuffled.
+    ``PRIOR`` occurrences at the corpus's own share are added to what trusted text has, so
+    a bucket that few texts have says little; for the same reason one occurrence, which may
+    be the rated document's own, is left out of the corpus's. Tasks count into at most ``BUCKETS`` rows each
+    before anything is shuffled.
     """
     target = F.broadcast(sampled(trusted.select("doc_id"), TRUSTED_TEXTS).distinct().withColumn("trusted", F.lit(1)))
     hashed = docs.select("doc_id", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes")).join(target, "doc_id", "left")
@@ -72,8 +76,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.sum("trusted").alias("t"))
     )
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").fillna(0, ["n", "t"])
-    table = every.agg(F.array_sort(F.collect_list(F.struct("bucket", "n", "t"))).alias("rows"), (F.sum("n") + BUCKETS).alias("all_n"), (F.sum("t") + BUCKETS).alias("all_t"))
-    return table.select(F.transform("rows", lambda r: F.log((r.t + 1) / F.col("all_t")) - F.log((r.n + 1) / F.col("all_n"))).alias("ratios"))
+    table = every.agg(F.array_sort(F.collect_list(F.struct("bucket", "n", "t"))).alias("rows"), (F.sum("t") / F.greatest(F.sum("n"), F.lit(1))).alias("share"))
+    return table.select(F.transform("rows", lambda r: F.log((r.t + PRIOR) / (F.greatest(r.n - 1, F.lit(0)) * F.col("share") + PRIOR))).alias("ratios"))
 
 
 def rate_quality(docs: DataFrame, trusted: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:

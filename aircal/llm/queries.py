@@ -38,10 +38,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
     found = secrets.find_secrets(table(spark, folder, "documents"))
     known = F.filter("secrets", lambda s: s.kind != secrets.RANDOM)
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s.kind == k)).cast("bigint").alias(f"n_{kind}") for kind in secrets.PATTERNS]
-    return found.select("doc_id", *counts, hex_sha256(listed(known)).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", *map(count, secrets.PATTERNS), hex_sha256(listed(known)).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
 
 @job
