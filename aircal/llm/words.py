@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aircal.config import output_path
 
 # A batch of texts is handled with arrays of some 30 bytes per text byte.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -48,7 +48,7 @@ def _powers(base: int, length: int) -> np.ndarray:
 
 def powers(base: int, length: int) -> np.ndarray:
     """``base ** 0, base ** 1, ...`` modulo 2**64."""
-    return _powers(base, max(1 << 20, 1 << (length - 1).bit_length() if length else 0))[:length]
+    return _powers(base, (length >> 20) + 1 << 20)[:length]
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
