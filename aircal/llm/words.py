@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aircal.config import output_path
 
 # A batch of texts is handled with arrays of some 30 bytes per text byte.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
