@@ -93,6 +93,7 @@ def write_warc(rows: DataFrame, path: str, captures_per_file: int = CAPTURES_PER
         )
         .write.option("lineSep", _BREAK * 2)
         .option("compression", "gzip")
+        .option("zlib.compress.level", "BEST_SPEED")
         .option("maxRecordsPerFile", 3 * captures_per_file)
         .text(path)
     )
