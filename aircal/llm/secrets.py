@@ -37,10 +37,10 @@ _SPANS = "array<struct<start:int,kind_no:int,end:int>>"
 # Encodings from the narrowest alphabet to the widest, each in the order of its values.
 _DIGITS, _UPPER, _LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ENCODINGS = {
-    "hex": (r"^([0-9a-f]+|[0-9A-F]+)$", _DIGITS + "abcdef", True),
-    "base32": (r"^[A-Z2-7]+$", _UPPER + "234567", False),
-    "base62": (r"^[A-Za-z0-9]+$", _UPPER + _LOWER + _DIGITS, False),
-    "base64": (r"^.+$", _UPPER + _LOWER + _DIGITS + "+/", False),
+    "hex": (r"^([0-9a-f]+|[0-9A-F]+)$", _DIGITS + "abcdef"),
+    "base32": (r"^[A-Z2-7]+$", _UPPER + "234567"),
+    "base62": (r"^[A-Za-z0-9]+$", _UPPER + _LOWER + _DIGITS),
+    "base64": (r"^.+$", _UPPER + _LOWER + _DIGITS + "+/"),
 }
 
 
@@ -78,10 +78,10 @@ def _two_sided(z: Column) -> Column:
     return F.least(F.lit(1.0), 2 * _upper_tail(F.abs(z)))
 
 
-def randomness(code: Column, alphabet: str, fold: bool) -> Column:
+def randomness(code: Column, alphabet: Column) -> Column:
     """Combined p-value of the three tests that ``code`` is random over ``alphabet``."""
-    size = len(alphabet)
-    symbols = F.split(F.lower(code) if fold else F.translate(code, "-_", "+/"), "")
+    size = F.length(alphabet)
+    symbols = F.split(code, "")
 
     def tests(v: Column) -> Column:
         n = F.size(v).cast("double")
@@ -117,7 +117,7 @@ def randomness(code: Column, alphabet: str, fold: bool) -> Column:
         # Upper tail of chi-squared with six degrees of freedom at twice ``half``.
         return let(half, lambda h: F.exp(-h) * (1 + h + h * h / 2))
 
-    return let(F.transform(F.filter(symbols, lambda c: c != ""), lambda c: F.instr(F.lit(alphabet), c) - 1), tests)
+    return let(F.transform(F.filter(symbols, lambda c: c != ""), lambda c: F.instr(alphabet, c) - 1), tests)
 
 
 def coded_strings(text: Column) -> Column:
@@ -128,11 +128,13 @@ def coded_strings(text: Column) -> Column:
 
         def rated(c: Column) -> Column:
             length = F.when(F.length(c) < 32, "20").when(F.length(c) < 48, "32").when(F.length(c) < 96, "48").otherwise("96")
-            p, name = F.lit(None), F.lit(None)
-            for encoding, (form, alphabet, fold) in reversed(ENCODINGS.items()):
-                p = F.when(c.rlike(form), randomness(c, alphabet, fold)).otherwise(p)
-                name = F.when(c.rlike(form), encoding).otherwise(name)
-            return F.struct(span.alias("span"), F.concat_ws("-", name, length).alias("class"), p.alias("p"))
+            encoding, alphabet = F.lit(None), F.lit(None)
+            for name, (form, letters) in reversed(ENCODINGS.items()):
+                encoding = F.when(c.rlike(form), name).otherwise(encoding)
+                alphabet = F.when(c.rlike(form), letters).otherwise(alphabet)
+            plain = F.when(c.rlike(ENCODINGS["hex"][0]), F.lower(c)).otherwise(F.translate(c, "-_", "+/"))
+            p = let(F.struct(plain.alias("code"), alphabet.alias("alphabet")), lambda x: randomness(x.code, x.alphabet))
+            return F.struct(span.alias("span"), F.concat_ws("-", encoding, length).alias("class"), p.alias("p"))
 
         return let(code, rated)
 
