@@ -29,19 +29,21 @@ PATTERNS = {
 RANDOM = "random"
 KINDS = [*PATTERNS, RANDOM]
 
-CODED = r"[A-Za-z0-9+/_-]{20,}"
+CODED = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 FALSE_DISCOVERY_RATE = 0.05
 _STEPS = 100  # of p-values in the counts from which thresholds follow
 _SPANS = "array<struct<start:int,kind_no:int,end:int>>"
 
-# Encodings from the narrowest alphabet to the widest, each in the order of its values.
+# Encodings from the narrowest alphabet to the widest: form, symbols in the order of their
+# values, and other spellings of the last ones.
 _DIGITS, _UPPER, _LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ENCODINGS = {
-    "hex": (r"^([0-9a-f]+|[0-9A-F]+)$", _DIGITS + "abcdef"),
-    "base32": (r"^[A-Z2-7]+$", _UPPER + "234567"),
-    "base62": (r"^[A-Za-z0-9]+$", _UPPER + _LOWER + _DIGITS),
-    "base64": (r"^.+$", _UPPER + _LOWER + _DIGITS + "+/"),
+    "hex": (r"^([0-9a-f]+|[0-9A-F]+)$", _DIGITS + "abcdef", "ABCDEF"),
+    "base32": (r"^[A-Z2-7]+$", _UPPER + "234567", ""),
+    "base62": (r"^[A-Za-z0-9]+$", _UPPER + _LOWER + _DIGITS, ""),
+    "base64": (r"^.+$", _UPPER + _LOWER + _DIGITS + "+/", "-_"),
 }
+_ZERO = ord("0")  # stands for the value 0, the next character for 1 and so on
 
 
 def matches(text: Column, kind_no: int, pattern: str, group: int = 0, least: int = 0) -> Column:
@@ -78,67 +80,91 @@ def _two_sided(z: Column) -> Column:
     return F.least(F.lit(1.0), 2 * _upper_tail(F.abs(z)))
 
 
-def randomness(code: Column, alphabet: Column) -> Column:
-    """Combined p-value of the three tests that ``code`` is random over ``alphabet``."""
-    size = F.length(alphabet)
-    symbols = F.split(code, "")
+def _cells(alphabet: str, other: str, k: int) -> Column:
+    """How to deal an alphabet to ``k`` even cells: their names symbol by symbol, and shares.
 
-    def tests(v: Column) -> Column:
-        n = F.size(v).cast("double")
-        # Uniformity over quarters and, where five a cell are expected, eighths and sixteenths.
-        cells = F.when(n >= 80, 16).when(n >= 40, 8).otherwise(4)
-
-        def uniformity(k: Column) -> Column:
-            cell_of = F.transform(v, lambda x: F.floor(x * k / size))
-            share = lambda b: (F.ceil((b + 1) * size / k) - F.ceil(b * size / k)) / size
-            squares = lambda c: F.aggregate(
-                F.sequence(F.lit(0), k - 1), F.lit(0.0), lambda total, b: total + F.pow(F.size(F.filter(c, lambda x: x == b)) - n * share(b), F.lit(2)) / (n * share(b))
-            )
-            freedom = 2 / (9 * (k - 1))
-            return _upper_tail((F.pow(let(cell_of, squares) / (k - 1), F.lit(1 / 3)) - (1 - freedom)) / F.sqrt(freedom))
-
-        def runs(high: Column) -> Column:
-            changes = F.size(F.filter(F.transform(high, lambda x, i: (i > 0) & (x != F.get(high, i - 1))), lambda x: x)) + 1
-            ups = F.size(F.filter(high, lambda x: x)).cast("double")
-            expected = 2 * ups * (n - ups) / n + 1
-            spread = (expected - 1) * (expected - 2) / (n - 1)
-            return F.when(spread > 0, _two_sided((changes - expected) / F.sqrt(spread))).otherwise(0.0)
-
-        mean = F.aggregate(v, F.lit(0.0), lambda a, x: a + x) / n
-
-        def correlation(d: Column) -> Column:
-            products = F.aggregate(F.transform(d, lambda x, i: x * F.coalesce(F.get(d, i + 1), F.lit(0.0))), F.lit(0.0), lambda a, x: a + x)
-            squares = F.aggregate(d, F.lit(0.0), lambda a, x: a + x * x)
-            return F.when(squares > 0, _two_sided((products / squares + 1 / n) * F.sqrt(n))).otherwise(0.0)
+    Cells of the lower half have lower-case names, those of the upper half upper-case ones.
+    """
+    names = _LOWER[: k // 2] + _UPPER[: k // 2]
+    dealt = "".join(names[i * k // len(alphabet)] for i in range(len(alphabet)))
+    cells = F.array(*(F.struct(F.lit(c).alias("name"), F.lit(dealt.count(c) / len(alphabet)).alias("share")) for c in names))
+    return F.struct(F.lit(dealt + dealt[len(dealt) - len(other) :]).alias("dealt"), cells.alias("cells"))
+
+
+def _as_symbols(row: Column) -> Column:
+    """The code of ``row`` as values and as cells of the encoding it appears to have."""
+    code, n = row["code"], F.length(row["code"])
+    size = F.when(n < 32, "20").when(n < 48, "32").when(n < 96, "48").otherwise("96")
+    read = F.lit(None)
+    for name, (form, alphabet, other) in reversed(ENCODINGS.items()):
+        values = "".join(chr(_ZERO + i) for i in range(len(alphabet)))
+        # Five symbols a cell are expected at least.
+        layout = F.when(n >= 80, _cells(alphabet, other, 16)).when(n >= 40, _cells(alphabet, other, 8)).otherwise(_cells(alphabet, other, 4))
+        as_read = F.struct(
+            F.lit(name).alias("encoding"),
+            F.lit(alphabet + other).alias("symbols"),
+            F.lit(values + values[len(values) - len(other) :]).alias("values"),
+            layout.alias("layout"),
+        )
+        read = F.when(code.rlike(form), as_read).otherwise(read)
+    return F.struct(row["span"].alias("span"), code.alias("code"), size.alias("size"), read.alias("read"))
+
+
+def _counted(row: Column) -> Column:
+    """What the three tests need of a code: cell counts, runs, and sums over neighbours."""
+    read = row["read"]
+    cells = F.call_function("translate", row["code"], read["symbols"], read["layout"]["dealt"])
+    values = F.call_function("translate", row["code"], read["symbols"], read["values"])
+    n = F.length(row["code"]).cast("double")
+
+    def add(sums: Column, symbol: Column) -> Column:
+        x = (F.ascii(symbol) - _ZERO).cast("double")
+        return F.struct(x.alias("last"), (sums["x"] + x).alias("x"), (sums["xx"] + x * x).alias("xx"), (sums["xy"] + sums["last"] * x).alias("xy"))
+
+    nothing = F.lit(0.0)
+    # The last symbol counts as the neighbour of the first.
+    start = F.struct((F.ascii(F.right(values, F.lit(1))) - _ZERO).cast("double").alias("last"), nothing.alias("x"), nothing.alias("xx"), nothing.alias("xy"))
+    return F.struct(
+        row["span"].alias("span"),
+        F.concat_ws("-", read["encoding"], row["size"]).alias("class"),
+        n.alias("n"),
+        F.size(read["layout"]["cells"]).alias("k"),
+        F.aggregate(read["layout"]["cells"], nothing, lambda total, c: total + F.pow(n - F.length(F.replace(cells, c["name"], F.lit(""))), F.lit(2)) / c["share"]).alias("squares"),
+        F.regexp_count(cells, F.lit("[a-z]+|[A-Z]+")).alias("runs"),
+        F.length(F.regexp_replace(cells, "[a-z]+", "")).cast("double").alias("ups"),
+        F.aggregate(F.split(values, ""), start, add).alias("sums"),
+    )
 
-        centred = let(mean, lambda m: F.transform(v, lambda x: x - m))
-        p = [let(cells, uniformity), let(F.transform(v, lambda x: 2 * x >= size), runs), let(centred, correlation)]
-        half = -sum(F.log(F.greatest(x, F.lit(1e-30))) for x in p)
-        # Upper tail of chi-squared with six degrees of freedom at twice ``half``.
-        return let(half, lambda h: F.exp(-h) * (1 + h + h * h / 2))
 
-    return let(F.transform(F.filter(symbols, lambda c: c != ""), lambda c: F.instr(alphabet, c) - 1), tests)
+def _tested(row: Column) -> Column:
+    """Combined p-value of the three tests."""
+    n, sums, freedom = row["n"], row["sums"], row["k"] - 1
+    # Chi-squared for uniformity, made normal by its cube root.
+    spread = 2 / (9 * freedom)
+    uniformity = _upper_tail((F.pow((row["squares"] / n - n) / freedom, F.lit(1 / 3)) - (1 - spread)) / F.sqrt(spread))
+    expected = 2 * row["ups"] * (n - row["ups"]) / n + 1
+    variance = (expected - 1) * (expected - 2) / (n - 1)
+    runs = F.when(variance > 0, _two_sided((row["runs"] - expected) / F.sqrt(variance))).otherwise(0.0)
+    around = n * sums["xx"] - sums["x"] * sums["x"]
+    related = (n * sums["xy"] - sums["x"] * sums["x"]) / around
+    correlation = F.when(around > 0, _two_sided((related + 1 / (n - 1)) * (n - 1) * F.sqrt(n - 2) / n)).otherwise(0.0)
+    half = -sum(F.log(F.greatest(p, F.lit(1e-30))) for p in (uniformity, runs, correlation))
+    return F.struct(row["span"].alias("span"), row["class"].alias("class"), half.alias("half"))
 
 
 def coded_strings(text: Column) -> Column:
-    """Spans of long code-like runs with their class (encoding and length) and p-value."""
-
-    def judged(span: Column) -> Column:
-        code = F.substring(text, span.start + 1, span.end - span.start)
-
-        def rated(c: Column) -> Column:
-            length = F.when(F.length(c) < 32, "20").when(F.length(c) < 48, "32").when(F.length(c) < 96, "48").otherwise("96")
-            encoding, alphabet = F.lit(None), F.lit(None)
-            for name, (form, letters) in reversed(ENCODINGS.items()):
-                encoding = F.when(c.rlike(form), name).otherwise(encoding)
-                alphabet = F.when(c.rlike(form), letters).otherwise(alphabet)
-            plain = F.when(c.rlike(ENCODINGS["hex"][0]), F.lower(c)).otherwise(F.translate(c, "-_", "+/"))
-            p = let(F.struct(plain.alias("code"), alphabet.alias("alphabet")), lambda x: randomness(x.code, x.alphabet))
-            return F.struct(span.alias("span"), F.concat_ws("-", encoding, length).alias("class"), p.alias("p"))
+    """Spans of long code-like runs with their class (encoding and length) and p-value.
 
-        return let(code, rated)
-
-    return F.transform(matches(text, KINDS.index(RANDOM), CODED), judged)
+    Each step is a pass of its own over the array, as Spark plans deeply nested functions
+    for seconds in every task.
+    """
+    spans = matches(text, KINDS.index(RANDOM), CODED)
+    rows = F.arrays_zip(spans.alias("span"), F.regexp_extract_all(text, F.lit(CODED), F.lit(0)).alias("code"))
+    for step in (_as_symbols, _counted, _tested):
+        rows = F.transform(rows, step)
+    # Upper tail of chi-squared with six degrees of freedom at twice ``half``.
+    tail = lambda h: F.exp(-h) * (1 + h + h * h / 2)
+    return F.transform(rows, lambda row: F.struct(row["span"].alias("span"), row["class"].alias("class"), tail(row["half"]).alias("p")))
 
 
 def thresholds(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[str, float]:
@@ -167,15 +193,14 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFra
     least = thresholds(docs, rate)
     limits = F.create_map(*(F.lit(x) for pair in least.items() for x in pair)) if least else None
 
-    def with_random(spans: Column) -> Column:
-        if limits is None:
-            return F.array_sort(spans)
-        passed = F.filter(coded_strings(text), lambda c: c.p >= F.element_at(limits, c["class"]))
-        apart = F.filter(passed, lambda c: ~F.exists(spans, lambda s: (s.start < c.span.end) & (s.end > c.span.start)))
-        return F.array_sort(F.concat(spans, F.transform(apart, lambda c: c.span)))
+    def with_random(found: Column) -> Column:
+        passed = F.filter(found.coded, lambda c: c.p >= F.element_at(limits, c["class"]))
+        apart = F.filter(passed, lambda c: ~F.exists(found.known, lambda s: (s.start < c.span.end) & (s.end > c.span.start)))
+        return F.array_sort(F.concat(found.known, F.transform(apart, lambda c: c.span)))
 
+    spans = F.array_sort(known) if limits is None else let(F.struct(known.alias("known"), coded_strings(text).alias("coded")), with_random)
     names = F.array(*map(F.lit, KINDS))
-    secrets = F.transform(let(known, with_random), lambda s: F.struct(s.start.alias("start"), F.get(names, s.kind_no).alias("kind"), s.kind_no.alias("kind_no"), s.end.alias("end")))
+    secrets = F.transform(spans, lambda s: F.struct(s.start.alias("start"), F.get(names, s.kind_no).alias("kind"), s.kind_no.alias("kind_no"), s.end.alias("end")))
     return docs.withColumn("secrets", secrets)
 
 
