@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,24 +101,6 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), *parts])
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the configured shared folder."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return
-    base = sc.getConf().get("spark.checkpoint.dir", None)
-    sc.setCheckpointDir(base if base else os.path.join(shared_root(spark), "checkpoints"))
-
-
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the shared checkpoint folder.
-
-    The copy survives the loss of executors, unlike a local checkpoint.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after counting that ``df`` holds at most ``max_rows``.
 

@@ -49,7 +49,8 @@ def linear_fit_and_predict(data: DataFrame, keys=("sensor",), order: str = "hour
     keys = list(keys)
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
-    models = fit_linear(train, keys, LINEAR_FEATURES, "target", min_rows)
+    # Fitted once even when also saved: sums taken in another order differ in the last digits.
+    models = fit_linear(train, keys, LINEAR_FEATURES, "target", min_rows).persist(StorageLevel.MEMORY_AND_DISK)
     pred = predict_linear(test, models, keys, LINEAR_FEATURES).select(
         *keys, order, F.col("target").alias("truth"), "prediction"
     )

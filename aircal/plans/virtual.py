@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aircal.config import job, output_path, utc
-from aircal.fields import LINEAR_FEATURES
-from aircal.models import store
+from aircal.fields import LINEAR_FEATURES, MODEL_FEATURES
+from aircal.models import store, trees
+from aircal.models.knn import knn_predict
 from aircal.models.linear import fit_linear, predict_linear
 from aircal.plans.calibration import MIN_TRAIN_ROWS, linear_fit_and_predict, split_calibration_set
 from aircal.plans.common import calibration_set, sensor_hours
@@ -43,8 +44,8 @@ def model_roundtrip(spark: SparkSession, source: str, target: str = "ref_no2", v
     models, before = linear_fit_and_predict(data)
     root = output_path(spark, "models", "roundtrip")
     schema = store.input_schema(data, LINEAR_FEATURES)
-    store.save_linear_models(models, root, model_name(), version, LINEAR_FEATURES, schema)
-    loaded = store.load_linear_models(spark, root, version)
+    saved = store.save_models(models, root, model_name(), version, schema)
+    loaded = store.load_models(spark, root, version, saved)
     test = data.where(F.col("split") == "test")
     after = _score_loaded(test, loaded, "after").select("sensor", "hour", "after")
     return (
@@ -54,14 +55,11 @@ def model_roundtrip(spark: SparkSession, source: str, target: str = "ref_no2", v
     )
 
 
-def _fit_and_register(spark: SparkSession, source: str, target: str, cut, version: int, root: str) -> DataFrame:
-    """Fit on all aligned hours before ``cut`` (no split), save, and load back."""
-    data = calibration_set(spark, source, target)
-    history = data.where(F.col("hour") < F.lit(utc(cut)))
-    models = fit_linear(history, ["sensor"], LINEAR_FEATURES, "target", MIN_TRAIN_ROWS)
-    schema = store.input_schema(data, LINEAR_FEATURES)
-    store.save_linear_models(models, root, model_name(), version, LINEAR_FEATURES, schema)
-    return store.load_linear_models(spark, root, version)
+def _fit_and_register(data: DataFrame, cut, version: int, root: str) -> DataFrame:
+    """Fit on all aligned hours before ``cut`` (no split), save, and load these models back."""
+    models = fit_linear(data.where(F.col("hour") < F.lit(utc(cut))), ["sensor"], LINEAR_FEATURES, "target", MIN_TRAIN_ROWS)
+    saved = store.save_models(models, root, model_name(), version, store.input_schema(data, LINEAR_FEATURES))
+    return store.load_models(data.sparkSession, root, version, saved)
 
 
 @job
@@ -71,8 +69,9 @@ def backtest(
     """Score every aligned hour from ``cut`` on with the sensor's saved model
     (fitted on the hours before ``cut``), with no split and no refit."""
     root = output_path(spark, "models", "backtest")
-    loaded = _fit_and_register(spark, source, target, cut, version, root)
-    later = calibration_set(spark, source, target).where(F.col("hour") >= F.lit(utc(cut)))
+    data = calibration_set(spark, source, target).persist(StorageLevel.MEMORY_AND_DISK)
+    loaded = _fit_and_register(data, cut, version, root)
+    later = data.where(F.col("hour") >= F.lit(utc(cut)))
     scored = _score_loaded(later, loaded, "prediction").select(
         "sensor", "hour", F.col("target").alias("truth"), "prediction"
     )
@@ -82,6 +81,40 @@ def backtest(
     return scored
 
 
+@job
+def backtest_saved_models(
+    spark: SparkSession, source: str, target: str = "ref_no2", cut=BACKTEST_CUT, version: int = MODEL_VERSION, write: bool = True
+) -> DataFrame:
+    """Score every aligned hour from ``cut`` on with each sensor's five saved models.
+
+    The linear model, the three tree ensembles and the nearest neighbours are fitted on all
+    hours before ``cut`` of sensors with at least ``MIN_TRAIN_ROWS`` of them, saved, and
+    loaded again; nothing is refitted. Without such a sensor there are no rows.
+    """
+    root = output_path(spark, "models", "backtest_saved_models")
+    data = calibration_set(spark, source, target).persist(StorageLevel.MEMORY_AND_DISK)
+    history, later = (data.where(when) for when in (F.col("hour") < F.lit(utc(cut)), F.col("hour") >= F.lit(utc(cut))))
+    enough = history.groupBy("sensor").count().where(F.col("count") >= MIN_TRAIN_ROWS).select("sensor")
+
+    fitted = {name: trees.fit_grouped(history, ["sensor"], MODEL_FEATURES, "target", p, MIN_TRAIN_ROWS) for name, p in trees.ENSEMBLES.items()}
+    fitted["neighbours"] = history.join(enough, "sensor").select("sensor", "hour", *MODEL_FEATURES, "target")
+
+    scored = _score_loaded(later, _fit_and_register(data, cut, version, f"{root}/linear"), "prediction").select("sensor", "hour", "prediction")
+    scored = scored.withColumn("model", F.lit("linear"))
+    for name, models in fitted.items():
+        saved = store.save_models(models, f"{root}/{name}", model_name(f"{name}_"), version, store.input_schema(data, MODEL_FEATURES))
+        loaded = store.load_models(spark, f"{root}/{name}", version, saved)
+        store.check_input(later, store.saved_schema(loaded))
+        if name == "neighbours":
+            found = knn_predict(loaded, later, ["sensor"], MODEL_FEATURES)
+        else:
+            found = trees.predict_grouped(later, loaded, ["sensor"], MODEL_FEATURES, "hour")
+        scored = scored.unionByName(found.withColumn("model", F.lit(name)))
+    truth = later.select("sensor", "hour", F.col("target").alias("truth"))
+    out = scored.join(truth, ["sensor", "hour"]).select("sensor", "hour", "model", "truth", "prediction")
+    return write_table(out, output_path(spark, "backtest", "saved_models"), "model").select(out.columns) if write else out
+
+
 @job
 def virtual_sensor_estimates(
     spark: SparkSession, source: str, target: str = "ref_no2", cut=BACKTEST_CUT, version: int = MODEL_VERSION, write: bool = True
@@ -89,7 +122,7 @@ def virtual_sensor_estimates(
     """Hourly NO2 estimates for every sensor hour from ``cut`` on with complete
     inputs, station value or not: the fleet's calibrated output."""
     root = output_path(spark, "models", "virtual")
-    loaded = _fit_and_register(spark, source, target, cut, version, root)
+    loaded = _fit_and_register(calibration_set(spark, source, target), cut, version, root)
     hours = sensor_hours(spark, source, LINEAR_FEATURES, start=cut)
     est = _score_loaded(hours, loaded, "estimate").select("sensor", "hour", "estimate")
     if write:

@@ -142,7 +142,3 @@ def audit_from_lines(classified: DataFrame) -> DataFrame:
         ]
     ]
     return classified.groupBy("file", "sensor").agg(F.count(F.lit(1)).alias("lines"), *counts)
-
-
-def export_path_exists(path: str) -> bool:
-    return "://" in path or os.path.exists(path)

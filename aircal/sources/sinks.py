@@ -26,8 +26,8 @@ def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwr
     cols = [] if not partition_by else ([partition_by] if isinstance(partition_by, str) else list(partition_by))
     w = df.write.mode(mode)
     if cols:
-        # One writer task per partition value keeps the file count per partition low.
-        df = df.repartition(*cols)
+        # Few files per partition value, while a large value is split over several tasks.
+        df = df.hint("rebalance", *(F.col(c) for c in cols))
         w = df.write.mode(mode).partitionBy(*cols)
     w.parquet(path)
     stored = T.StructType([f for f in df.schema.fields if f.name not in cols] + [df.schema[c] for c in cols])

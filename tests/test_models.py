@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from aircal.config import DATA_ORIGIN
 from aircal.fields import LINEAR_FEATURES
 from aircal.models import store
 from aircal.models.linear import fit_linear, predict_linear
@@ -99,3 +100,25 @@ def test_backtest_scores_only_hours_after_the_cut(spark):
     cut = virtual.BACKTEST_CUT
     assert out.count() > 0
     assert out.where(F.col("hour") < F.lit(cut)).count() == 0
+
+
+def test_backtest_ignores_models_of_earlier_runs(spark):
+    src, early = data_dir("sf0.01"), DATA_ORIGIN
+    assert virtual.backtest(spark, src, write=False).count() > 0
+    # No sensor has any history before the first hour, so none has a model.
+    assert virtual.backtest(spark, src, cut=early, write=False).count() == 0
+    assert virtual.virtual_sensor_estimates(spark, src, cut=early, write=False).count() == 0
+
+
+def test_five_saved_models_score_the_later_period(spark):
+    src = data_dir("sf0.01")
+    found = virtual.backtest_saved_models(spark, src).toPandas()
+    wide = found.pivot(index=["sensor", "hour"], columns="model", values="prediction")
+    assert sorted(wide.columns) == ["boosting", "forest", "linear", "neighbours", "short_boosting"]
+    assert len(wide) > 0 and wide.notna().all(axis=None)
+    linear = virtual.backtest(spark, src, write=False).toPandas().set_index(["sensor", "hour"]).prediction
+    assert (wide.linear - linear).abs().max() < 1e-9 and len(linear) == len(wide)
+    errors = found.assign(error=(found.truth - found.prediction).abs()).pivot_table(index="sensor", columns="model", values="error")
+    errors = errors[found[found.model == "linear"].groupby("sensor").size() >= 50]
+    for name in ("forest", "boosting", "short_boosting"):
+        assert (errors[name] <= 1.3 * errors.neighbours + 1).all()
