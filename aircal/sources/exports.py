@@ -22,7 +22,6 @@ readings, the quarantine and the per-file audit.
 from __future__ import annotations
 
 import glob
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

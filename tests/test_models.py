@@ -1,14 +1,11 @@
 """Calibration models: the grouped least squares against NumPy, tree
 ensembles' guarantees, and the model registry round trip."""
 
-import datetime as dt
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from aircal.config import DATA_ORIGIN
-from aircal.fields import LINEAR_FEATURES
 from aircal.models import store
 from aircal.models.linear import fit_linear, predict_linear
 from aircal.models.trees import BOOSTING, FOREST, SHORT_BOOSTING, fit_ensemble, predict_ensemble
