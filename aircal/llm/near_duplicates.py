@@ -8,9 +8,10 @@ of the weighted sets. A shingle stops once its next arrival is later than every
 place's earliest one, so a long text costs little more than one arrival per
 shingle.
 
-Signatures that agree on a whole band meet in one bucket. Buckets are compared in
-blocks of bounded size and yield a few best links per text, never all pairs. Each
-link is then verified on the full shingle sets, and linked texts form classes.
+Signatures that agree on a whole band meet in one bucket. A first search takes a few
+best links per text, verifies them on the full shingle sets and joins most near copies
+to classes. A second search compares the full shingle sets of all texts of a bucket
+that are still in different classes, so no link depends on estimates.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 21
 BAND_ROWS = 6
-# Links whose signatures agree on fewer places than this share aren't verified:
-# over four standard errors below the similarity asked for.
+# The first search leaves out links whose signatures agree on fewer places than this
+# share: over four standard errors below the similarity asked for.
 LEAST_AGREEMENT = 0.65
 BLOCK = 512
 
@@ -123,8 +124,8 @@ def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
 def best_links(places: np.ndarray) -> list[tuple[int, int]]:
     """Two edge-disjoint spanning forests of the strongest agreements in a block.
 
-    They connect what any set of sufficient links connects, with at most two links
-    per text; the second forest stands in where the exact check rejects a link.
+    They hold at most two links per text; the second forest stands in where the exact
+    check rejects a link. What both miss is left to ``links_between_classes``.
     """
     agreement = np.stack([(places == row).mean(axis=1) for row in places])
     np.fill_diagonal(agreement, 0)
@@ -199,17 +200,21 @@ def link_candidates(signed: DataFrame) -> DataFrame:
     )
 
 
-def verified_links(docs: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
-    """The links whose texts reach ``similarity`` on their full shingle sets."""
-    linked = links.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
+def shingle_sets(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The shingle set of each text whose key is among ``keys``."""
     sets = (
         docs.select("text_key", "text")
-        .join(linked, "text_key", "left_semi")
+        .join(keys, "text_key", "left_semi")
         .groupBy("text_key")
         .agg(F.first("text").alias("text"))
         .select("text_key", shingle_set("text").alias("shingles"))
     )
-    sets = staged(sets, "shingles")
+    return staged(sets, "shingles")
+
+
+def verified_links(docs: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
+    """The links whose texts reach ``similarity`` on their full shingle sets."""
+    sets = shingle_sets(docs, links.select(F.explode(F.array("a", "b")).alias("text_key")).distinct())
     return (
         links.join(sets.toDF("a", "left"), "a")
         .join(sets.toDF("b", "right"), "b")
@@ -218,6 +223,52 @@ def verified_links(docs: DataFrame, links: DataFrame, similarity: float) -> Data
     )
 
 
+def joining_links(sets: list[np.ndarray], root: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Links that join all classes ``root`` between which any two texts are similar enough.
+
+    Each text outside the largest class is compared with every other text.
+    """
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    names, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+    label = np.unique(root, return_inverse=True)[1]
+    links = []
+    for i in np.flatnonzero(label != np.argmax(np.bincount(label))):
+        held = np.zeros(len(names), np.int32)
+        held[shingles[starts[i] : starts[i] + sizes[i]]] = 1
+        common = np.add.reduceat(held[shingles], starts)
+        near = common / (sizes + sizes[i] - common) >= similarity
+        while len(other := np.flatnonzero(near & (label != label[i]))):
+            links.append((int(i), int(other[0])))
+            label[label == label[other[0]]] = label[i]
+    return links
+
+
+def links_between_classes(docs: DataFrame, signed: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` that join the classes of texts which share a bucket and are similar enough.
+
+    Of buckets with the same texts one is compared; those with one class need no comparison.
+    """
+    members = signed.join(classes, "text_key", "left").select("text_key", F.coalesce("root", "text_key").alias("root"), F.explode("bands").alias("bucket"))
+    mixed = members.groupBy("bucket").agg(F.count("*").alias("members"), F.bit_xor("text_key").alias("texts"), F.min("root").alias("low"), F.max("root").alias("high"))
+    mixed = mixed.where("low < high").groupBy("members", "texts").agg(F.min("bucket").alias("bucket"))
+    members = staged(members.join(mixed.select("bucket", "members"), "bucket"), "members")
+    block = F.pmod(F.xxhash64("text_key", "bucket"), F.ceil(F.col("members") / BLOCK))
+
+    def compared(table: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x.as_buffer(), np.uint32) for x in table["shingles"]]
+        links = np.array(joining_links(sets, table["root"].to_numpy(), similarity), np.int64).reshape(-1, 2)
+        keys = table["text_key"].to_numpy()[links]
+        return pa.table({"a": keys[:, 0], "b": keys[:, 1]})
+
+    return (
+        members.withColumn("block", block)
+        .join(shingle_sets(docs, members.select("text_key").distinct()), "text_key")
+        .groupBy("bucket", "block")
+        .applyInArrow(compared, "a bigint, b bigint")
+    )
+
+
 def components(links: DataFrame) -> DataFrame:
     """Each linked key with the smallest key that links lead to, by alternating stars.
 
@@ -249,12 +300,15 @@ def _classed(docs: DataFrame, similarity: float) -> DataFrame:
     keyed = docs.drop("class_id", "class_size").withColumn("text_key", F.xxhash64("text"))
     signed = keyed.select("text_key", sign("text").alias("s")).where("s is not null").select("text_key", "s.*")
     signed = signed.groupBy("text_key").agg(F.first("bands").alias("bands"), F.first("signature").alias("signature"))
-    links = staged(link_candidates(staged(signed, "signatures")), "candidates")
+    signed = staged(signed, "signatures")
+    links = staged(link_candidates(signed), "candidates")
+    classes = components(verified_links(keyed, links, similarity))
+    joined = links_between_classes(keyed, signed, classes, similarity)
     texts = (
         keyed.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
         .groupBy("text_key")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-        .join(components(verified_links(keyed, links, similarity)), "text_key", "left")
+        .join(components(classes.toDF("a", "b").union(joined)), "text_key", "left")
         .withColumn("root", F.coalesce("root", "text_key"))
     )
     classes = texts.groupBy("root").agg(F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size"))
