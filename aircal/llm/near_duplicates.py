@@ -184,7 +184,8 @@ def link_candidates(signed: DataFrame) -> DataFrame:
     """Pairs ``a < b`` of text keys whose signatures share a band and largely agree.
 
     A bucket of over ``BLOCK`` texts is dealt into blocks by a hash that differs from
-    band to band, so that texts of a large group meet others in each band.
+    band to band, so that texts of a large group meet others in each band. Links between
+    blocks are left to ``links_between_classes``.
     """
     members = signed.select("text_key", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
@@ -201,10 +202,14 @@ def link_candidates(signed: DataFrame) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The shingle set of each text whose key is among ``keys``."""
+    """The shingle set of each text whose key is among ``keys``.
+
+    The keys are staged so that Spark knows their size: few keys are sent to the texts
+    instead of shuffling all texts.
+    """
     sets = (
         docs.select("text_key", "text")
-        .join(keys, "text_key", "left_semi")
+        .join(staged(keys, "keys"), "text_key", "left_semi")
         .groupBy("text_key")
         .agg(F.first("text").alias("text"))
         .select("text_key", shingle_set("text").alias("shingles"))
@@ -223,17 +228,14 @@ def verified_links(docs: DataFrame, links: DataFrame, similarity: float) -> Data
     )
 
 
-def joining_links(sets: list[np.ndarray], root: np.ndarray, similarity: float) -> list[tuple[int, int]]:
-    """Links that join all classes ``root`` between which any two texts are similar enough.
-
-    Each text outside the largest class is compared with every other text.
-    """
+def joining_links(sets: list[np.ndarray], root: np.ndarray, asks: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Links that join all classes ``root`` between which a text that ``asks`` has a similar one."""
     sizes = np.array([len(s) for s in sets])
     starts = np.cumsum(sizes) - sizes
     names, shingles = np.unique(np.concatenate(sets), return_inverse=True)
     label = np.unique(root, return_inverse=True)[1]
     links = []
-    for i in np.flatnonzero(label != np.argmax(np.bincount(label))):
+    for i in np.flatnonzero(asks):
         held = np.zeros(len(names), np.int32)
         held[shingles[starts[i] : starts[i] + sizes[i]]] = 1
         common = np.add.reduceat(held[shingles], starts)
@@ -248,25 +250,36 @@ def links_between_classes(docs: DataFrame, signed: DataFrame, classes: DataFrame
     """Links ``a, b`` that join the classes of texts which share a bucket and are similar enough.
 
     Of buckets with the same texts one is compared; those with one class need no comparison.
+    In the others, texts outside the largest class meet all texts of the bucket. They are
+    dealt into blocks, and each pair of blocks is a group of its own: blocks 0, 1, ... hold
+    the texts that ask, blocks -1, -2, ... those of the largest class.
     """
     members = signed.join(classes, "text_key", "left").select("text_key", F.coalesce("root", "text_key").alias("root"), F.explode("bands").alias("bucket"))
     mixed = members.groupBy("bucket").agg(F.count("*").alias("members"), F.bit_xor("text_key").alias("texts"), F.min("root").alias("low"), F.max("root").alias("high"))
     mixed = mixed.where("low < high").groupBy("members", "texts").agg(F.min("bucket").alias("bucket"))
-    members = staged(members.join(mixed.select("bucket", "members"), "bucket"), "members")
-    block = F.pmod(F.xxhash64("text_key", "bucket"), F.ceil(F.col("members") / BLOCK))
+    members = staged(members.join(mixed.select("bucket"), "bucket"), "members")
+    sizes = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("largest"), F.sum("n").alias("n"))
+    sizes = sizes.select("bucket", F.col("largest.root").alias("largest"), F.ceil(F.col("largest.n") / BLOCK).alias("settled"), F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("asking"))
+
+    asks, dealt = F.col("root") != F.col("largest"), F.xxhash64("text_key", "bucket")
+    block = F.when(asks, F.pmod(dealt, "asking")).otherwise(-1 - F.pmod(dealt, "settled"))
+    # A text that asks meets the other asking blocks and all of the largest class.
+    others = F.when(asks, F.sequence(-F.col("settled"), F.col("asking") - 1)).otherwise(F.sequence(F.lit(0).cast("bigint"), F.col("asking") - 1))
+    dealt_out = (
+        members.join(sizes, "bucket")
+        .select("text_key", "root", "bucket", asks.alias("asks"), block.alias("block"), F.explode(others).alias("other"))
+        .where("block != other")
+        .select("text_key", "root", "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), F.expr("asks and block > other").alias("asks"))
+    )
 
     def compared(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x.as_buffer(), np.uint32) for x in table["shingles"]]
-        links = np.array(joining_links(sets, table["root"].to_numpy(), similarity), np.int64).reshape(-1, 2)
-        keys = table["text_key"].to_numpy()[links]
+        links = joining_links(sets, table["root"].to_numpy(), table["asks"].to_numpy(), similarity)
+        keys = table["text_key"].to_numpy()[np.array(links, np.int64).reshape(-1, 2)]
         return pa.table({"a": keys[:, 0], "b": keys[:, 1]})
 
-    return (
-        members.withColumn("block", block)
-        .join(shingle_sets(docs, members.select("text_key").distinct()), "text_key")
-        .groupBy("bucket", "block")
-        .applyInArrow(compared, "a bigint, b bigint")
-    )
+    return dealt_out.join(shingle_sets(docs, members.select("text_key").distinct()), "text_key").groupBy("bucket", "low", "high").applyInArrow(compared, "a bigint, b bigint")
 
 
 def components(links: DataFrame) -> DataFrame:
