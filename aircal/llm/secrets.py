@@ -7,9 +7,10 @@ Fisher's method combines the three.
 
 Random strings have p-values spread evenly from 0 to 1, ordinary ones have p-values near
 0. So the even part of the p-values, seen from 0.5 up, tells how many strings above any
-threshold aren't random. For each encoding and length class the lowest threshold is taken
-at which that share stays within the false-discovery rate asked for: short strings, on
-which the tests have little power, must pass a higher one.
+threshold aren't random. Each distinct string counts once, however often it is repeated.
+For each encoding and length class the lowest threshold is taken at which that share
+stays within the false-discovery rate asked for: short strings, on which the tests have
+little power, must pass a higher one.
 """
 
 from __future__ import annotations
@@ -127,6 +128,7 @@ def _counted(row: Column) -> Column:
     return F.struct(
         row["span"].alias("span"),
         F.concat_ws("-", read["encoding"], row["size"]).alias("class"),
+        F.xxhash64(row["code"]).alias("key"),
         n.alias("n"),
         F.size(read["layout"]["cells"]).alias("k"),
         F.aggregate(read["layout"]["cells"], nothing, lambda total, c: total + F.pow(n - F.length(F.replace(cells, c["name"], F.lit(""))), F.lit(2)) / c["share"]).alias("squares"),
@@ -149,11 +151,11 @@ def _tested(row: Column) -> Column:
     related = (n * sums["xy"] - sums["x"] * sums["x"]) / around
     correlation = F.when(around > 0, _two_sided((related + 1 / (n - 1)) * (n - 1) * F.sqrt(n - 2) / n)).otherwise(0.0)
     half = -sum(F.log(F.greatest(p, F.lit(1e-30))) for p in (uniformity, runs, correlation))
-    return F.struct(row["span"].alias("span"), row["class"].alias("class"), half.alias("half"))
+    return F.struct(row["span"].alias("span"), row["class"].alias("class"), row["key"].alias("key"), half.alias("half"))
 
 
 def coded_strings(text: Column) -> Column:
-    """Spans of long code-like runs with their class (encoding and length) and p-value.
+    """Spans of long code-like runs with their class (encoding and length), hash and p-value.
 
     Each step is a pass of its own over the array, as Spark plans deeply nested functions
     for seconds in every task.
@@ -164,7 +166,7 @@ def coded_strings(text: Column) -> Column:
         rows = F.transform(rows, step)
     # Upper tail of chi-squared with six degrees of freedom at twice ``half``.
     tail = lambda h: F.exp(-h) * (1 + h + h * h / 2)
-    return F.transform(rows, lambda row: F.struct(row["span"].alias("span"), row["class"].alias("class"), tail(row["half"]).alias("p")))
+    return F.transform(rows, lambda row: F.struct(row["span"].alias("span"), row["class"].alias("class"), row["key"].alias("key"), tail(row["half"]).alias("p")))
 
 
 def thresholds(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[str, float]:
@@ -172,7 +174,9 @@ def thresholds(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[str,
 
     Classes are at most 16, whatever the corpus.
     """
-    counts = docs.select(F.explode(coded_strings(F.col("text"))).alias("c")).groupBy(F.col("c.class").alias("class"), F.floor(F.col("c.p") * _STEPS).alias("step")).count()
+    coded = docs.select(F.explode(coded_strings(F.col("text"))).alias("c"))
+    strings = coded.select("c.class", "c.key", F.floor(F.col("c.p") * _STEPS).alias("step")).distinct()
+    counts = strings.groupBy("class", "step").count()
     above = Window.partitionBy("class").orderBy(F.desc("step"))
     even = F.sum(F.when(F.col("step") >= _STEPS // 2, F.col("count"))).over(Window.partitionBy("class")) * 2
     found = counts.select("class", "step", F.sum("count").over(above).alias("passed"), even.alias("even"))
