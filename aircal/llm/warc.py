@@ -10,9 +10,11 @@ so archives can be written to any store that Spark writes to.
 
 from __future__ import annotations
 
+import gzip
+import io
 import uuid
-import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -99,18 +101,20 @@ def write_warc(rows: DataFrame, path: str, captures_per_file: int = CAPTURES_PER
     )
 
 
-def parse_records(data: bytes) -> Iterator[tuple]:
+def parse_records(archive: BinaryIO) -> Iterator[tuple]:
     """``record_id, type, concurrent_to, target_uri, payload_digest, http, content`` of each record.
 
     Lengths come from the headers, so a payload may hold anything, other records included.
     ``http`` are the headers in front of a request's or response's own content.
     """
-    at = 0
-    while (start := data.find(b"WARC/", at)) >= 0:
-        head = data.index(b"\r\n\r\n", start)
+    while line := archive.readline():
+        if not line.startswith(b"WARC/"):
+            continue
         found, length, kind = [None] * len(_FIELDS), 0, ""
-        for line in data[start:head].decode("utf-8", "replace").split(_BREAK)[1:]:
-            name, _, value = line.partition(":")
+        while (line := archive.readline()) != b"\r\n":
+            if not line:
+                raise ValueError("an archive ends within a record")
+            name, _, value = line.decode("utf-8", "replace").partition(":")
             name, value = name.strip().lower(), value.strip()
             if name in _HEADERS:
                 found[_HEADERS[name]] = value.strip("<>") if name != "warc-target-uri" else value
@@ -118,17 +122,20 @@ def parse_records(data: bytes) -> Iterator[tuple]:
                 length = int(value)
             elif name == "content-type":
                 kind = value
-        at = head + 4 + length
-        if at > len(data):
+        content, http = archive.read(length), None
+        if len(content) < length:
             raise ValueError("an archive ends within a record")
-        content, http = data[head + 4 : at], None
         if kind.startswith("application/http"):
             http, _, content = content.partition(b"\r\n\r\n")
         yield *found, http and http.decode("utf-8", "replace"), content
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the archives below ``path``, compressed or not."""
+def read_warc(spark: SparkSession, path: str, files: str = "*") -> DataFrame:
+    """One row per record of the archives below ``path``, compressed or not.
+
+    Compressed archives may hold any number of gzip members, such as one per record.
+    ``files`` is a pattern that names of archives match.
+    """
     prepare_batches(spark)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,16 +144,16 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for data in batch.column(0):
                 data = data.as_py()
-                plain = zlib.decompress(data, 31) if data[:2] == b"\x1f\x8b" else data
+                archive = io.BytesIO(data)
                 rows = []
-                for record in parse_records(plain):
+                for record in parse_records(gzip.GzipFile(fileobj=archive) if data[:2] == b"\x1f\x8b" else archive):
                     rows.append(dict(zip(names, record)))
                     if len(rows) == _ROWS:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", files).option("recursiveFileLookup", "true").load(path).select("content")
     return files.mapInArrow(read, ", ".join(f"{n} string" for n in [*_FIELDS, "http"]) + ", content binary")
 
 
