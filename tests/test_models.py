@@ -11,7 +11,7 @@ from aircal.models.linear import fit_linear, predict_linear
 from aircal.models.trees import BOOSTING, FOREST, SHORT_BOOSTING, fit_ensemble, predict_ensemble
 from aircal.plans import calibration, models, virtual
 
-from conftest import data_dir
+from comparing import data_dir
 
 
 def _synthetic(spark, n=120, seed=1):

@@ -6,7 +6,7 @@ import tempfile
 from aircal.plans import runs
 from aircal.sources.sinks import write_table
 
-from conftest import data_dir
+from comparing import data_dir
 
 
 def test_empty_partitioned_table_reads_back_empty_with_its_schema(spark):

@@ -5,7 +5,7 @@ import pytest
 from aircal.plans import analysis, batches, calibration, exports, ingest, monitoring, runs
 from aircal.plans import reference_sql as S
 
-from conftest import assert_same_rows, data_dir, duck
+from comparing import assert_same_rows, data_dir, duck
 
 CHECKED = [
     (ingest.ingest_sensor_readings, S.CLEAN_SENSOR_READINGS),
