@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aircal.config import job, output_path
-from aircal.llm import byte_bpe, decontaminate, language, masked_lm, near_duplicates, quality, secrets, token_files, toxicity, warc
+from aircal.llm import byte_bpe, decontaminate, importance, language, masked_lm, near_duplicates, periodic_runs, quality, repeated_passages, secrets, token_files, toxicity, warc
 
 END_OF_DOCUMENT = 2
 
@@ -129,3 +129,35 @@ def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of each document and the class's size."""
     return near_duplicates.near_duplicate_classes(table(spark, folder, "documents")).select("doc_id", "class_id", "class_size")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of each document: their number, the one with most periods, and digests."""
+    longest = F.aggregate(
+        "runs",
+        F.get("runs", F.lit(0)),
+        lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best),
+    )
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n")))
+    return periodic_runs.periodic_runs(docs).withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        hex_sha256(F.array_join(listed, "")).alias("runs_sha256"),
+        hex_sha256(F.col("collapsed")).alias("collapsed_sha256"),
+    )
+
+
+@job
+def target_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a twentieth of the documents, those that read like the benchmark preferred."""
+    drawn = importance.draw_by_importance(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+@job
+def passages_kept(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that stood earlier in the corpus."""
+    left = repeated_passages.drop_repeated_passages(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", hex_sha256(F.col("kept")).alias("kept_sha256"))

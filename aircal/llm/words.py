@@ -96,6 +96,21 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_spans(data, (starts, ends))[0], np.searchsorted(starts, bounds)
 
 
+def word_column(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words as they stand, and the word numbers at which the texts start and end."""
+    data, bounds = text_bytes(texts)
+    starts, ends = word_spans(data, bounds)
+    offsets = np.concatenate([np.zeros(1, np.int64), np.cumsum(ends - starts)])
+    held = [None, pa.py_buffer(offsets), pa.py_buffer(data[~SPACE[data]])]
+    return pa.Array.from_buffers(pa.large_string(), len(starts), held), np.searchsorted(starts, bounds)
+
+
+def joined_words(words: pa.Array, kept: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The ``kept`` words of each text, joined by one space."""
+    ends = np.concatenate([[0], np.cumsum(kept)])[bounds]
+    return pc.binary_join(pa.LargeListArray.from_arrays(ends, words.filter(pa.array(kept))), pa.scalar(" ", pa.large_string()))
+
+
 def sampled(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` rows, picked by a hash of ``doc_id``: the same ones in every run."""
     return rows.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
