@@ -33,7 +33,7 @@ LEAST_WORDS = 20
 PERCENT = 5
 
 _INSIDE = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
-_SCORE_BLOCK = 4096
+_SCORE_BLOCK = 256
 MEASURES = T.StructType([T.StructField(n, T.LongType()) for n in ("n_words", "n_features", "weight")])
 
 
