@@ -159,5 +159,5 @@ def target_draw(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def passages_kept(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that stood earlier in the corpus."""
-    left = repeated_passages.drop_repeated_passages(table(spark, folder, "documents"))
+    left = repeated_passages.drop_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_words", "n_removed", hex_sha256(F.col("kept")).alias("kept_sha256"))

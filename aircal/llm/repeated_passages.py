@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aircal.llm.words import hash_spans, joined_words, mix, prepare_batches, staged, text_bytes, word_column, word_spans
+from aircal.llm.words import hash_spans, joined_words, mix, prepare_batches, staged, text_bytes, unused_name, word_column, word_spans
 
 WINDOW = 20
 TREE_LEAVES = 1 << 16
@@ -155,10 +155,10 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     if window < _SEQUENCE:
         raise ValueError(f"a window has at least {_SEQUENCE} words")
     prepare_batches(docs.sparkSession)
+    place, held, ranges = (unused_name(docs, name) for name in ("place", "pieces", "ranges"))
     # Texts without an id get places below all ids, told apart by their hashes.
     unnamed = F.lit(-(1 << 62)) - F.shiftrightunsigned(F.xxhash64("text"), 2)
-    placed = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), unnamed).alias("place"), F.struct(*docs.columns).alias("row"))
-    texts = placed.select("place", "row.text")
+    placed = docs.withColumn(place, F.coalesce(F.col("doc_id").cast("bigint"), unnamed))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,29 +170,30 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         for batch in batches:
             data, bounds = text_bytes(batch["text"])
             starts, ends = word_spans(data, bounds)
-            listed, row = batch["pieces"].flatten(), np.repeat(np.arange(batch.num_rows), batch["pieces"].value_lengths().to_numpy())
+            listed, row = batch[held].flatten(), np.repeat(np.arange(batch.num_rows), batch[held].value_lengths().to_numpy())
             first = np.searchsorted(starts, bounds)[row] + listed.field("start").to_numpy()
             last = first + listed.field("windows").to_numpy() + window - 2
             raw = data.tobytes()
             text = pa.array([raw[a:b] for a, b in zip(starts[first].tolist(), ends[last].tolist())], pa.binary()).cast(pa.string())
-            rows = pa.table({"key": listed.field("key"), "place": batch["place"].take(pa.array(row)), "start": listed.field("start"), "text": text})
+            rows = pa.table({"key": listed.field("key"), "place": batch[place].take(pa.array(row)), "start": listed.field("start"), "text": text})
             yield from first_copies(rows).to_batches()
 
     def planted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if held:
-            yield new_windows(pa.Table.from_batches(held), window)
+        filled = [b for b in batches if b.num_rows]
+        if filled:
+            yield new_windows(pa.Table.from_batches(filled), window)
 
     @F.arrow_udf(FOUND)
     def without(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         return _without(texts, ranges, window)
 
-    cut_up = staged(texts.mapInArrow(cut, PIECES), "pieces")
+    cut_up = staged(placed.select(F.col(place).alias("place"), "text").mapInArrow(cut, PIECES), "pieces")
     recurring = cut_up.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1").select("key")
     repeated = staged(cut_up.join(recurring, "key", "left_semi").groupBy("place").agg(F.collect_set(F.struct("start", "windows", "key")).alias("pieces")), "pieces")
-    fresh = texts.join(repeated, "place").mapInArrow(spelled, "key bigint, place bigint, start int, text string").repartition("key").mapInArrow(planted, RANGES)
-    ranges = repeated.select("place", F.inline("pieces")).select("place", "start", (F.col("start") + F.col("windows")).alias("end"), F.lit(1).alias("sign"))
-    ranges = ranges.union(fresh.select("place", "start", "end", F.lit(-1)))
-    ranges = staged(ranges.groupBy("place").agg(F.collect_list(F.struct("start", "end", "sign")).alias("ranges")), "ranges")
-    rest = [F.col("row")[c].alias(c) for c in docs.columns if c not in FOUND.names]
-    return placed.join(ranges, "place", "left").select(*rest, F.inline(F.array(without("row.text", "ranges"))))
+    # Both joins read the same columns of the texts, so Spark shuffles these once.
+    spelt = placed.join(repeated.toDF(place, held), place).mapInArrow(spelled, "key bigint, place bigint, start int, text string")
+    fresh = spelt.repartition("key").mapInArrow(planted, RANGES)
+    found = repeated.select("place", F.inline("pieces")).select("place", "start", (F.col("start") + F.col("windows")).alias("end"), F.lit(1).alias("sign"))
+    found = found.union(fresh.select("place", "start", "end", F.lit(-1))).groupBy("place").agg(F.collect_list(F.struct("start", "end", "sign")))
+    rest = [c for c in docs.columns if c not in FOUND.names]
+    return placed.join(found.toDF(place, ranges), place, "left").select(*rest, F.inline(F.array(without("text", ranges))))

@@ -129,3 +129,10 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = output_path(df.sparkSession, "corpus", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores put before it until no column of ``df`` has it."""
+    while name.lower() in (c.lower() for c in df.columns):
+        name = f"_{name}"
+    return name
