@@ -25,15 +25,24 @@ def _xtx_name(i: int, j: int) -> str:
     return f"_xx_{i}_{j}"
 
 
+def _products(values, target) -> list[F.Column]:
+    """Sums of all products of the given columns with each other and with ``target``."""
+    sums = []
+    for i, x in enumerate(values):
+        sums += [F.sum(x * y).alias(_xtx_name(i, j)) for j, y in enumerate(values) if j >= i]
+        sums.append(F.sum(x * target).alias(f"_xy_{i}"))
+    return sums
+
+
 def fit_linear(train: DataFrame, keys, features, target: str = "target", min_rows: int = 20) -> DataFrame:
     """Fit ``target = b0 + sum(b_i * feature_i)`` per series.
 
     Returns ``keys..., n_train, intercept, coef`` (``coef`` an array in
-    feature order) for series with at least ``min_rows`` training rows.
+    feature order) for series with at least ``min_rows`` training rows. A
+    feature that is constant over them has slope 0.
     """
     keys = list(keys)
     features = list(features)
-    k = len(features)
     means = train.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_train"),
         *[F.avg(f).alias(f"_m_{i}") for i, f in enumerate(features)],
@@ -44,13 +53,42 @@ def fit_linear(train: DataFrame, keys, features, target: str = "target", min_row
         *[(F.col(f) - F.col(f"_m_{i}")).alias(f"_c_{i}") for i, f in enumerate(features)],
         (F.col(target) - F.col("_m_y")).alias("_c_y"),
     )
-    sums = []
+    sums = _products([F.col(f"_c_{i}") for i in range(len(features))], F.col("_c_y"))
+    return solve(centred.groupBy(*keys).agg(*sums).join(means, keys), keys, len(features))
+
+
+def fit_on_others(rows: DataFrame, key: str, features, target: str = "target", min_rows: int = 20) -> DataFrame:
+    """For each series, one model fitted on the rows of all other series together.
+
+    A least-squares fit needs only sums over its rows, and sums can be subtracted: those of
+    the others are the fleet's less the series' own. So the rows are read once, whatever
+    the number of series. Sums are taken around the fleet's means, which keeps the
+    subtraction exact to many digits.
+    """
+    features = list(features)
+    k = len(features)
+    centre = rows.agg(*[F.avg(f).alias(f"_o_{i}") for i, f in enumerate(features)], F.avg(target).alias("_o_y"))
+    values = [F.col(f) - F.col(f"_o_{i}") for i, f in enumerate(features)]
+    y = F.col(target) - F.col("_o_y")
+    own = (
+        rows.crossJoin(F.broadcast(centre))  # one row
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("n_train"), *[F.sum(x).alias(f"_s_{i}") for i, x in enumerate(values)], F.sum(y).alias("_s_y"), *_products(values, y))
+    )
+    sums = own.columns[1:]
+    fleet = own.agg(*[F.sum(c).alias(f"_all{c}") for c in sums])
+    others = own.crossJoin(F.broadcast(fleet.crossJoin(centre))).select(key, *[(F.col(f"_all{c}") - F.col(c)).alias(c) for c in sums], *centre.columns)
+    n = F.col("n_train")
+    shifted = {f"_m_{i}": F.col(f"_o_{i}") + F.col(f"_s_{i}") / n for i in [*range(k), "y"]}
     for i in range(k):
-        for j in range(i, k):
-            sums.append(F.sum(F.col(f"_c_{i}") * F.col(f"_c_{j}")).alias(_xtx_name(i, j)))
-        sums.append(F.sum(F.col(f"_c_{i}") * F.col("_c_y")).alias(f"_xy_{i}"))
-    moments = centred.groupBy(*keys).agg(*sums).join(means, keys)
+        shifted |= {_xtx_name(i, j): F.col(_xtx_name(i, j)) - F.col(f"_s_{i}") * F.col(f"_s_{j}") / n for j in range(i, k)}
+        shifted[f"_xy_{i}"] = F.col(f"_xy_{i}") - F.col(f"_s_{i}") * F.col("_s_y") / n
+    return solve(others.where(n >= max(1, min_rows)).withColumns(shifted), [key], k)
+
 
+def solve(moments: DataFrame, keys, k: int) -> DataFrame:
+    """Coefficients from the means and centred sums of products of ``k`` features."""
+    keys = list(keys)
     key_fields = [f for f in moments.schema.fields if f.name in keys]
     out_schema = T.StructType(
         key_fields
@@ -61,7 +99,7 @@ def fit_linear(train: DataFrame, keys, features, target: str = "target", min_row
         ]
     )
 
-    def solve(batches):
+    def solved(batches):
         for pdf in batches:
             rows = []
             for _, r in pdf.iterrows():
@@ -71,17 +109,19 @@ def fit_linear(train: DataFrame, keys, features, target: str = "target", min_row
                         xtx[i, j] = xtx[j, i] = r[_xtx_name(i, j)]
                 xty = np.array([r[f"_xy_{i}"] for i in range(k)])
                 means_x = np.array([r[f"_m_{i}"] for i in range(k)])
+                # What rounding leaves of a constant feature doesn't count.
+                varies = np.diag(xtx) > 1e-20 * r["n_train"] * means_x**2
                 # Scale to unit diagonal so the solve sees a correlation-like matrix.
-                d = np.sqrt(np.where(np.diag(xtx) > 0, np.diag(xtx), 1.0))
-                scaled = xtx / np.outer(d, d)
-                beta_scaled, *_ = np.linalg.lstsq(scaled, xty / d, rcond=1e-12)
+                d = np.sqrt(np.where(varies, np.diag(xtx), 1.0))
+                scaled = np.where(np.outer(varies, varies), xtx / np.outer(d, d), 0.0)
+                beta_scaled, *_ = np.linalg.lstsq(scaled, np.where(varies, xty, 0.0) / d, rcond=1e-12)
                 beta = beta_scaled / d
                 intercept = float(r["_m_y"] - means_x @ beta)
                 rows.append({**{kk: r[kk] for kk in keys}, "n_train": int(r["n_train"]),
                              "intercept": intercept, "coef": beta.tolist()})
             yield pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
 
-    return moments.mapInPandas(solve, out_schema)
+    return moments.mapInPandas(solved, out_schema)
 
 
 def predict_linear(df: DataFrame, models: DataFrame, keys, features, out: str = "prediction") -> DataFrame:

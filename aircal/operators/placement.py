@@ -45,12 +45,19 @@ def placement_segments(colocations: DataFrame) -> DataFrame:
     return agg.where(F.col("station") == F.col("_max_station")).drop("_max_station")
 
 
+def interval_join(instants: DataFrame, intervals: DataFrame, at: str, start: str, end: str) -> DataFrame:
+    """Rows of ``instants`` with the interval ``[start, end)`` of their sensor that holds ``at``.
+
+    An interval without an end is open. The few intervals are broadcast if they are small.
+    """
+    known = broadcast_if_small(intervals.withColumnRenamed("sensor", "_i_sensor"))
+    inside = (F.col(start) <= F.col(at)) & (F.col(end).isNull() | (F.col(at) < F.col(end)))
+    return instants.join(known, (F.col("sensor") == F.col("_i_sensor")) & inside).drop("_i_sensor")
+
+
 def _attach(df: DataFrame, colocations: DataFrame, at: str) -> DataFrame:
-    segs = broadcast_if_small(
-        placement_segments(colocations).select(F.col("sensor").alias("_s_sensor"), "seg_start", "seg_end", "station", "colocation_id")
-    )
-    inside = (F.col("seg_start") <= F.col(at)) & (F.col("seg_end").isNull() | (F.col(at) < F.col("seg_end")))
-    return df.join(segs, (F.col("sensor") == F.col("_s_sensor")) & inside).drop("_s_sensor", "seg_start", "seg_end")
+    pieces = placement_segments(colocations).select("sensor", "seg_start", "seg_end", "station", "colocation_id")
+    return interval_join(df, pieces, at, "seg_start", "seg_end").drop("seg_start", "seg_end")
 
 
 def station_at(instants: DataFrame, colocations: DataFrame, keys=("sensor",), at: str = "hour") -> DataFrame:

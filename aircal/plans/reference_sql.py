@@ -489,6 +489,7 @@ STREAM_HOURLY_SENSOR_MEANS = _with(_SAMPLES) + f"""
     FROM clean
 )
 SELECT sensor, hour, count(*) FILTER (WHERE on_time) AS n, count(*) FILTER (WHERE NOT on_time) AS late,
+       (SELECT max(received_at) FROM sensor_readings) < hour + INTERVAL 7 HOUR AS open,
        {_list(LINEAR_FEATURES, "avg({c}) FILTER (WHERE on_time) AS {c}")}
 FROM counted GROUP BY sensor, hour HAVING count(*) FILTER (WHERE on_time) > 0"""
 
@@ -563,3 +564,39 @@ SELECT d.sensor, d.day, coalesce(f.feed_samples, 0) AS feed_samples, x.export_sa
        x.export_samples - x.added AS already_in_feed
 FROM x_days d JOIN x_daily x ON x.sensor = d.sensor AND x.day = d.day
 LEFT JOIN feed_daily f ON f.sensor = d.sensor AND f.day = d.day"""
+
+HOURLY_STORE = _with(_SAMPLES, _HOURLY) + f"""
+, news AS (
+    SELECT sensor, date_trunc('hour', ts) AS hour, CAST(max(received_at) AS DATE) AS updated_on
+    FROM clean GROUP BY sensor, date_trunc('hour', ts)
+)
+SELECT sensor, hour, updated_on, n, {_list(LINEAR_FEATURES)} FROM hourly JOIN news USING (sensor, hour)"""
+
+
+SENSOR_SWAPS = _with(_SAMPLES, _HOURLY, _STATIONS) + """
+, entries AS (
+    SELECT sensor, placed_at, arg_max(station, entry_id) AS station FROM placement_log GROUP BY sensor, placed_at
+),
+moves AS (
+    SELECT * FROM (SELECT *, lag(station) OVER w AS before FROM entries WINDOW w AS (PARTITION BY sensor ORDER BY placed_at))
+    WHERE station IS DISTINCT FROM before
+),
+stays AS (SELECT *, lead(placed_at) OVER (PARTITION BY sensor ORDER BY placed_at) AS left_at FROM moves),
+pairs AS (
+    SELECT s.sensor, s.placed_at, h.raw_adc_no2_w - h.raw_adc_no2_a AS x, c.ref_no2 AS y
+    FROM stays s
+    JOIN hourly h ON h.sensor = s.sensor AND s.placed_at <= h.hour AND (s.left_at IS NULL OR h.hour < s.left_at)
+    JOIN station_current c ON c.station = s.station AND c.ts = h.hour AND c.period_min = 60
+    WHERE h.raw_adc_no2_w BETWEEN 170 AND 258 AND h.raw_adc_no2_a BETWEEN 217 AND 246 AND c.ref_no2 IS NOT NULL
+),
+measured AS (
+    SELECT sensor, placed_at, station, coalesce(n, 0) AS n, r
+    FROM stays LEFT JOIN (
+        SELECT sensor, placed_at, count(*) AS n, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS r
+        FROM pairs GROUP BY sensor, placed_at
+    ) USING (sensor, placed_at)
+)
+SELECT * FROM (
+    SELECT sensor, placed_at, station, n, r, lag(station) OVER w AS previous_station, lag(n) OVER w AS previous_n, lag(r) OVER w AS previous_r
+    FROM measured WINDOW w AS (PARTITION BY sensor ORDER BY placed_at)
+) WHERE previous_r - r >= 0.2 AND n >= 24 AND previous_n >= 24"""

@@ -55,7 +55,7 @@ def model_roundtrip(spark: SparkSession, source: str, target: str = "ref_no2", v
     )
 
 
-def _fit_and_register(data: DataFrame, cut, version: int, root: str) -> DataFrame:
+def fit_and_register(data: DataFrame, cut, version: int, root: str) -> DataFrame:
     """Fit on all aligned hours before ``cut`` (no split), save, and load these models back."""
     models = fit_linear(data.where(F.col("hour") < F.lit(utc(cut))), ["sensor"], LINEAR_FEATURES, "target", MIN_TRAIN_ROWS)
     saved = store.save_models(models, root, model_name(), version, store.input_schema(data, LINEAR_FEATURES))
@@ -70,7 +70,7 @@ def backtest(
     (fitted on the hours before ``cut``), with no split and no refit."""
     root = output_path(spark, "models", "backtest")
     data = calibration_set(spark, source, target).persist(StorageLevel.MEMORY_AND_DISK)
-    loaded = _fit_and_register(data, cut, version, root)
+    loaded = fit_and_register(data, cut, version, root)
     later = data.where(F.col("hour") >= F.lit(utc(cut)))
     scored = _score_loaded(later, loaded, "prediction").select(
         "sensor", "hour", F.col("target").alias("truth"), "prediction"
@@ -99,7 +99,7 @@ def backtest_saved_models(
     fitted = {name: trees.fit_grouped(history, ["sensor"], MODEL_FEATURES, "target", p, MIN_TRAIN_ROWS) for name, p in trees.ENSEMBLES.items()}
     fitted["neighbours"] = history.join(enough, "sensor").select("sensor", "hour", *MODEL_FEATURES, "target")
 
-    scored = _score_loaded(later, _fit_and_register(data, cut, version, f"{root}/linear"), "prediction").select("sensor", "hour", "prediction")
+    scored = _score_loaded(later, fit_and_register(data, cut, version, f"{root}/linear"), "prediction").select("sensor", "hour", "prediction")
     scored = scored.withColumn("model", F.lit("linear"))
     for name, models in fitted.items():
         saved = store.save_models(models, f"{root}/{name}", model_name(f"{name}_"), version, store.input_schema(data, MODEL_FEATURES))
@@ -122,7 +122,7 @@ def virtual_sensor_estimates(
     """Hourly NO2 estimates for every sensor hour from ``cut`` on with complete
     inputs, station value or not: the fleet's calibrated output."""
     root = output_path(spark, "models", "virtual")
-    loaded = _fit_and_register(calibration_set(spark, source, target), cut, version, root)
+    loaded = fit_and_register(calibration_set(spark, source, target), cut, version, root)
     hours = sensor_hours(spark, source, LINEAR_FEATURES, start=cut)
     est = _score_loaded(hours, loaded, "estimate").select("sensor", "hour", "estimate")
     if write:

@@ -2,7 +2,7 @@
 
 A data folder holds one parquet table per name: ``sensor_readings``,
 ``station_readings``, ``sensors``, ``stations``, ``colocations``,
-``export_lines`` and ``run_configs``. Readers take the column list a job
+``placement_log``, ``export_lines`` and ``run_configs``. Readers take the column list a job
 needs so that the scan reads only those columns.
 """
 
@@ -18,6 +18,7 @@ TABLES = (
     "sensors",
     "stations",
     "colocations",
+    "placement_log",
     "export_lines",
     "run_configs",
 )
@@ -62,6 +63,9 @@ class Tables:
     def colocations(self) -> DataFrame:
         return self.read("colocations", ["colocation_id", "sensor", "station", "valid_from", "valid_to"])
 
+    def placement_log(self) -> DataFrame:
+        return self.read("placement_log", ["entry_id", "sensor", "station", "placed_at"])
+
     def export_lines(self) -> DataFrame:
         return self.read("export_lines", ["file", "line_no", "line"])
 

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aircal.config import prepare_session
 from aircal.fields import LINEAR_FEATURES
 from aircal.operators.merge import read_if_exists
-from aircal.streaming.ingest import merge_stream_batch, write_delta
+from aircal.streaming.ingest import arrival_stream, merge_stream_batch, write_delta
 
 CLOSE_AFTER = dt.timedelta(hours=7)
 
@@ -105,12 +105,7 @@ def start_hourly_means(
 ) -> StreamingQuery:
     """Start the hourly stream over ``landing_path`` and process what is available now."""
     prepare_session(spark)
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_path)
-    )
+    stream = arrival_stream(spark, landing_path, schema, max_files_per_trigger)
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
         process_hourly_batch(batch_df.sparkSession, paths, batch_df, sensors, batch_id, close_after)
@@ -126,10 +121,10 @@ def start_hourly_means(
 def hourly_result(spark: SparkSession, paths: HourlyPaths, close_after: dt.timedelta = CLOSE_AFTER, fields=LINEAR_FEATURES) -> DataFrame:
     """Emitted hours plus the hours still open at the end of input, with late counts.
 
-    Open hours are computed on read and never written, so an hour is emitted
-    only once even if more input arrives later.
+    Open hours are marked by ``open``. They are computed on read and never
+    written, so an hour is emitted only once even if more input arrives later.
     """
-    cols = ["sensor", "hour", "n", *fields]
+    cols = ["sensor", "hour", "n", "open", *fields]
     emitted = read_if_exists(spark, paths.emitted)
     progress = read_if_exists(spark, paths.progress)
     samples = spark.read.parquet(paths.samples)
@@ -137,14 +132,14 @@ def hourly_result(spark: SparkSession, paths: HourlyPaths, close_after: dt.timed
     open_hours = _hour_rows(samples, close_after, fields)
     if w is not None:
         open_hours = open_hours.where(F.col("hour") > F.lit(w - close_after))
-    rows = open_hours.select(*cols)
+    rows = open_hours.withColumn("open", F.lit(True)).select(*cols)
     if emitted is not None:
-        rows = emitted.select(*cols).unionByName(rows)
+        rows = emitted.withColumn("open", F.lit(False)).select(*cols).unionByName(rows)
     late = read_if_exists(spark, paths.late)
     if late is None:
-        return rows.select("sensor", "hour", "n", F.lit(0).cast("long").alias("late"), *fields)
+        return rows.select("sensor", "hour", "n", F.lit(0).cast("long").alias("late"), "open", *fields)
     totals = late.groupBy("sensor", "hour").agg(F.sum("late").alias("late"))
     return rows.join(totals, ["sensor", "hour"], "left").select(
         "sensor", "hour", F.col("n").cast("long").alias("n"),
-        F.coalesce(F.col("late"), F.lit(0)).cast("long").alias("late"), *fields,
+        F.coalesce(F.col("late"), F.lit(0)).cast("long").alias("late"), "open", *fields,
     )

@@ -59,6 +59,16 @@ def merge_stream_batch(spark: SparkSession, table_path: str, batch: DataFrame, s
     return fresh
 
 
+def arrival_stream(spark: SparkSession, landing_path: str, schema, max_files_per_trigger: int) -> DataFrame:
+    """The parquet files below ``landing_path`` as a stream, oldest first."""
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("recursiveFileLookup", "true")
+        .parquet(landing_path)
+    )
+
+
 def start_sensor_ingest(
     spark: SparkSession,
     landing_path: str,
@@ -71,12 +81,7 @@ def start_sensor_ingest(
     """Start the ingest over the files in ``landing_path`` (oldest first) and
     process what is available now, in micro-batches of ``max_files_per_trigger`` files."""
     prepare_session(spark)
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_path)
-    )
+    stream = arrival_stream(spark, landing_path, schema, max_files_per_trigger)
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
         merge_stream_batch(batch_df.sparkSession, table_path, batch_df, sensors, batch_id).unpersist()

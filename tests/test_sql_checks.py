@@ -2,7 +2,7 @@
 
 import pytest
 
-from aircal.plans import analysis, batches, calibration, exports, ingest, monitoring, runs
+from aircal.plans import analysis, batches, calibration, exports, ingest, monitoring, placements, runs
 from aircal.plans import reference_sql as S
 
 from comparing import assert_same_rows, data_dir, duck
@@ -44,6 +44,7 @@ CHECKED = [
     (calibration.chronological_split, S.CHRONOLOGICAL_SPLIT),
     (calibration.knn_calibration, S.KNN_CALIBRATION),
     (calibration.series_overview, S.SERIES_OVERVIEW),
+    (placements.sensor_swap_detection, S.SENSOR_SWAPS),
     (runs.validate_run_configs, S.VALIDATED_RUNS),
 ]
 
