@@ -21,7 +21,7 @@ from aircal.fields import (
 from aircal.functions.exprs import pearson
 from aircal.operators.correlate import (
     correlation_long,
-    cross_correlation_long,
+    pair_correlations,
     mask_out_of_range,
     matrix_wide,
 )
@@ -114,7 +114,7 @@ def cross_correlation(spark: SparkSession, source: str, start=None, stop=None) -
     Only the wanted pairs are aggregated, not the full matrix.
     """
     data = correlation_set(spark, source, start, stop)
-    return cross_correlation_long(data, ["sensor"], CROSS_ROWS, CROSS_COLUMNS)
+    return pair_correlations(data, ["sensor"], CROSS_ROWS, CROSS_COLUMNS)
 
 
 @job
