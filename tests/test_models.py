@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aircal.config import DATA_ORIGIN
-from aircal.models import store
+from aircal.models import store, trees
 from aircal.models.linear import fit_linear, predict_linear
 from aircal.models.trees import BOOSTING, FOREST, SHORT_BOOSTING, fit_ensemble, predict_ensemble
 from aircal.plans import calibration, models, virtual
@@ -56,6 +56,47 @@ def test_ensembles_are_seeded_and_beat_the_mean(params):
         assert p1.min() >= y[:240].min() and p1.max() <= y[:240].max()
 
 
+def _best_gain(x, y, w, least):
+    """Largest drop in squared error over every midpoint of every feature."""
+    gains = [0.0]
+    for f in range(x.shape[1]):
+        values = np.unique(x[w > 0, f])
+        for middle in (values[1:] + values[:-1]) / 2:
+            low = x[:, f] <= middle
+            if min(w[low].sum(), w[~low].sum()) >= least:
+                gains.append((w[low] @ y[low]) ** 2 / w[low].sum() + (w[~low] @ y[~low]) ** 2 / w[~low].sum() - (w @ y) ** 2 / w.sum())
+    return max(gains)
+
+
+def test_every_split_of_a_tree_is_the_best_of_all_midpoints():
+    for seed in range(10):
+        rng = np.random.default_rng(seed)
+        x, y, w = np.round(rng.normal(size=(80, 3)), 1), rng.normal(size=80), rng.integers(0, 3, 80).astype(float)
+        feature, threshold, left, right, value = trees._grow(x, y, w, np.argsort(x, axis=0, kind="stable").T, 5, 2.0)
+        waiting = [(0, np.arange(80), 0)]
+        while waiting:
+            node, rows, depth = waiting.pop()
+            best = _best_gain(x[rows], y[rows], w[rows], 2.0)
+            assert value[node] == pytest.approx(np.average(y[rows], weights=w[rows]))
+            if feature[node] < 0:
+                assert depth == 5 or best < 1e-9
+                continue
+            low = x[rows, feature[node]] <= threshold[node]
+            parts = [(w[r] @ y[r]) ** 2 / w[r].sum() for r in (rows[low], rows[~low])]
+            assert sum(parts) - (w[rows] @ y[rows]) ** 2 / w[rows].sum() == pytest.approx(best)
+            waiting += [(left[node], rows[low], depth + 1), (right[node], rows[~low], depth + 1)]
+
+
+def test_a_forest_grown_in_parts_is_the_whole_forest(spark):
+    rows = _synthetic(spark)
+    fitted = trees.fit_grouped(rows, ["sensor"], ["f0", "f1", "f2"], "y", FOREST)
+    models = {r.sensor: r.asDict() for r in fitted.collect()}
+    assert set(models) == {"a", "b"} and len(models["a"]["tree_sizes"]) == 100
+    pdf = rows.where("sensor = 'a'").toPandas().sort_values(["f0", "f1", "f2", "y"])
+    x = pdf[["f0", "f1", "f2"]].to_numpy()
+    assert np.array_equal(predict_ensemble(models["a"], x), predict_ensemble(fit_ensemble(x, pdf.y.to_numpy(), FOREST), x))
+
+
 def test_forest_rows_stay_within_training_range(spark):
     src = data_dir("sf0.01")
     pred = models.random_forest_calibration(spark, src)

@@ -44,7 +44,7 @@ def test_range_flags_include_bounds_and_never_flag_null(spark):
 
 def test_pairwise_correlation_with_holes_and_constants(spark):
     rows = [(1.0, 2.0, 5.0, None), (2.0, 4.0, 5.0, 1.0), (3.0, 7.0, 5.0, 0.0), (4.0, None, 5.0, 9.0)]
-    df = spark.createDataFrame([("s", *r) for r in rows], "sensor string, a double, b double, c double, d double")
+    df = spark.createDataFrame([("s", dt.datetime(2025, 6, i + 1), *r) for i, r in enumerate(rows)], "sensor string, hour timestamp, a double, b double, c double, d double")
     r = {(x.x, x.y): x.r for x in correlation_long(df, ["sensor"], ["a", "b", "c", "d"]).collect()}
     assert r[("a", "b")] == pytest.approx(0.993399, abs=1e-6)
     assert r[("a", "d")] == pytest.approx(0.810885, abs=1e-6)
