@@ -33,7 +33,8 @@ def series_stats(df: DataFrame, keys, fields) -> DataFrame:
 
 def _outlier_condition(field: str, threshold: float) -> F.Column:
     sd = F.col(f"{field}__sd")
-    return (sd > 0) & (F.abs(F.col(field) - F.col(f"{field}__mean")) >= F.lit(threshold) * sd)
+    far = (sd > 0) & (F.abs(F.col(field) - F.col(f"{field}__mean")) >= F.lit(threshold) * sd)
+    return F.coalesce(far, F.lit(False))  # a missing value is no outlier
 
 
 def remove_outliers(df: DataFrame, keys, fields, threshold: float = 3.0) -> DataFrame:
