@@ -17,11 +17,13 @@ import functools
 import json
 import os
 import re
+import string
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,6 +33,9 @@ from aircal.llm.words import prepare_batches
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id in the files
 _REMEMBERED = 400_000
 _ROWS = 1000
+_MARK = "\0"
+_STOPS = ",.;:!?"
+_AT_ONCE = 100
 
 
 def mounted(folder: str) -> str:
@@ -43,7 +48,9 @@ def mounted(folder: str) -> str:
 class WordEncoder:
     """Encodes words between spaces by themselves, each once.
 
-    No token spans a space or a line break, so the ids are those of the whole text.
+    No token spans a space or a line break, so the ids are those of the whole text. Where
+    the tokenizer ignores case, and parts letters from a following stop anyway, the same is
+    done before words are told apart, which leaves far fewer of them.
     """
 
     def __init__(self, definition: str):
@@ -51,16 +58,54 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None], end: int) -> list[bytes]:
+        small = string.ascii_lowercase
+        alike = lambda a, b: self.ids(a) == self.ids(b)
+        self.ignores_case = all(alike(join(small.upper()), join(small)) for join in ("".join, " ".join))
+        mixed = re.compile(f"[A-Za-z][{_STOPS}]|[{_STOPS}][A-Za-z]")
+        self.parts_stops = not any(map(mixed.search, self.tokenizer.get_vocab())) and all(alike(stop.join(small), f" {stop} ".join(small)) for stop in _STOPS)
+
+    def ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def learn(self, words: list[str]) -> None:
+        """Encode words many at a time, with a mark between them that is a token by itself."""
+        plain = [w for w in words if _MARK not in w]
+        lines = [plain[i : i + _AT_ONCE] for i in range(0, len(plain), _AT_ONCE)] + [[w] for w in words if _MARK in w]
+        mark = self.ids(_MARK)
+        if len(mark) != 1:
+            lines = [[w] for w in words]
+        joined = [f" {_MARK} ".join(line) for line in lines]
+        for line, found in zip(lines, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(found.ids, self.dtype)
+            cuts = np.flatnonzero(ids == mark[0]) if len(line) > 1 else ids[:0]
+            raw, size = ids.tobytes(), ids.itemsize
+            starts, ends = [0, *((cuts + 1) * size).tolist()], [*(cuts * size).tolist(), len(raw)]
+            self.known.update(zip(line, (raw[i:j] for i, j in zip(starts, ends))))
+
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, each closed by ``end``, and where each text's ids end.
+
+        A batch is split in Arrow; Python meets each distinct word of it once.
+        """
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        fresh = list({w for words in split for w in words if w not in self.known})
-        for found, word in zip(self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False), fresh):
-            self.known[word] = np.array(found.ids, self.dtype).tobytes()
-        last = np.array([end], self.dtype).tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) + last for words in split]
+        spaced = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " ")
+        if self.ignores_case:
+            spaced = pc.ascii_lower(spaced)
+        if self.parts_stops:
+            spaced = pc.replace_substring_regex(spaced, rf"(\pL)([{_STOPS}])", r"\1 \2")
+        split = pc.split_pattern(spaced, " ")
+        words = split.flatten().dictionary_encode()
+        names = words.dictionary.to_numpy(zero_copy_only=False)
+        self.learn([w for w in names if w not in self.known])
+        coded = [self.known[w] for w in names]
+        sizes = np.array([len(c) for c in coded], np.int64) // self.dtype.itemsize
+        starts, which = np.cumsum(sizes) - sizes, words.indices.to_numpy()
+        ends = np.cumsum(sizes[which])
+        gather = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[which] - ends + sizes[which], sizes[which])
+        text_ends = np.concatenate([[0], ends])[np.cumsum(pc.list_value_length(split).to_numpy())]
+        ids = np.insert(np.frombuffer(b"".join(coded), self.dtype)[gather], text_ends, end)
+        return ids, text_ends + np.arange(1, len(texts) + 1)
 
 
 @functools.lru_cache(maxsize=1)
@@ -93,14 +138,14 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int) ->
             for batch in batches:
                 if not batch.num_rows:
                     continue
-                coded = encoder.encode(batch["text"].to_pylist(), end)
-                ends = tokens + np.cumsum(np.array([len(x) for x in coded], "<i8") // encoder.dtype.itemsize)
+                found, ends = encoder.encode(batch["text"], end)
+                ends = tokens + ends
                 doc_ids = batch["doc_id"].fill_null(NO_ID).to_numpy().astype("<i8")
-                ids.write(b"".join(coded))
+                found.tofile(ids)
                 ends.astype("<i8").tofile(offsets)
                 doc_ids.tofile(keys)
                 first = int(doc_ids[0]) if first is None else first
-                documents, tokens = documents + len(coded), int(ends[-1])
+                documents, tokens = documents + batch.num_rows, int(ends[-1])
         if documents:
             yield pa.RecordBatch.from_pylist([{"first": first, "part": name, "documents": documents, "tokens": tokens, "dtype": encoder.dtype.str}])
 
