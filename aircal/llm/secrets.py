@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aircal.llm.sqlish import let
+from aircal.llm.sqlish import blocks, let, running
 
 # Kinds in the order in which spans of one start are listed. Of each: what to search for
 # and the least length of the group given.
@@ -52,22 +52,11 @@ def matches(text: Column, kind_no: int, pattern: str, group: int = 0, least: int
 
     def placed(found: Column) -> Column:
         between, groups = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-        rows = F.arrays_zip(F.transform(found, F.length).alias("size"), F.transform(F.slice(between, 1, F.size(found)), F.length).alias("gap"), F.transform(groups, F.length).alias("length"))
-        placed = F.aggregate(
-            rows,
-            F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")),
-            lambda sofar, row: F.struct(
-                (sofar.at + row["gap"] + row["size"]).alias("at"),
-                F.when(
-                    row["length"] >= least,
-                    F.array_append(sofar.spans, F.struct((sofar.at + row["gap"]).alias("start"), F.lit(kind_no).alias("kind_no"), (sofar.at + row["gap"] + row["size"]).alias("end"))),
-                )
-                .otherwise(sofar.spans)
-                .alias("spans"),
-            ),
-            lambda sofar: sofar.spans,
-        )
-        return F.when(F.size(found) > 0, placed).otherwise(F.array().cast(_SPANS))
+        steps = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda match, gap: F.length(match) + F.length(gap))
+        rows = F.arrays_zip(running(steps, lambda a, b: a + b).alias("end"), F.transform(found, F.length).alias("size"), F.transform(groups, F.length).alias("length"))
+        long = F.filter(rows, lambda row: row["length"] >= least)
+        spans = F.transform(long, lambda row: F.struct((row["end"] - row["size"]).alias("start"), F.lit(kind_no).alias("kind_no"), row["end"].alias("end")))
+        return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(_SPANS))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
 
@@ -197,10 +186,24 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFra
     least = thresholds(docs, rate)
     limits = F.create_map(*(F.lit(x) for pair in least.items() for x in pair)) if least else None
 
+    def apart(rows: Column) -> Column:
+        """Known spans and those random ones that no known one touches.
+
+        In ``rows`` a random span stands where it ends, behind all that start before that;
+        it is free if none of them reaches beyond its start.
+        """
+        reach = running(F.transform(rows, lambda r: F.when(r.span.kind_no != KINDS.index(RANDOM), r.span.end).otherwise(0)), lambda a, b: F.greatest(a, b))
+        free = lambda r: (r["row"].span.kind_no != KINDS.index(RANDOM)) | (r["reach"] <= r["row"].span.start)
+        return F.transform(F.filter(F.arrays_zip(rows.alias("row"), reach.alias("reach")), free), lambda r: r["row"].span)
+
     def with_random(found: Column) -> Column:
         passed = F.filter(found.coded, lambda c: c.p >= F.element_at(limits, c["class"]))
-        apart = F.filter(passed, lambda c: ~F.exists(found.known, lambda s: (s.start < c.span.end) & (s.end > c.span.start)))
-        return F.array_sort(F.concat(found.known, F.transform(apart, lambda c: c.span)))
+        # At one place, what ends there comes before what starts there.
+        rows = F.concat(
+            F.transform(found.known, lambda s: F.struct(s.start.alias("at"), F.lit(1).alias("starts"), s.alias("span"))),
+            F.transform(passed, lambda c: F.struct(c.span.end.alias("at"), F.lit(0).alias("starts"), c.span.alias("span"))),
+        )
+        return F.when(F.size(passed) > 0, F.array_sort(let(F.array_sort(rows), apart))).otherwise(F.array_sort(found.known))
 
     spans = F.array_sort(known) if limits is None else let(F.struct(known.alias("known"), coded_strings(text).alias("coded")), with_random)
     names = F.array(*map(F.lit, KINDS))
@@ -213,14 +216,23 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     The column ``secrets`` goes; a null text stays null.
     """
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("reach"))
-    clean = F.aggregate(
-        "secrets",
-        start,
-        lambda sofar, s: F.struct(
-            F.when(s.start >= sofar.reach, F.concat(sofar.text, F.substring(F.col("text"), sofar.reach + 1, s.start - sofar.reach), F.lit(mark))).otherwise(sofar.text).alias("text"),
-            F.greatest(sofar.reach, s.end).alias("reach"),
-        ),
-        lambda sofar: F.concat(sofar.text, F.substring(F.col("text"), sofar.reach + 1, F.length("text"))),
-    )
-    return docs.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))).drop("secrets")
+
+    def merged(spans: Column) -> Column:
+        """Stretches covered by secrets, apart from each other; ``spans`` are sorted by start."""
+        rows = F.arrays_zip(spans.start.alias("start"), running(spans.end, lambda a, b: F.greatest(a, b)).alias("end"))
+        opens = lambda rows: F.filter(F.transform(rows, lambda r, i: F.struct(r["start"].alias("start"), F.coalesce(F.get(rows, i - 1)["end"], F.lit(0)).alias("before"), i.alias("i"))), lambda r: (r["i"] == 0) | (r["start"] >= r["before"]))
+        end = lambda rows, found, i: F.coalesce(F.get(found, i + 1)["before"], F.get(rows, F.size(rows) - 1)["end"])
+        return let(rows, lambda rows: let(opens(rows), lambda found: F.transform(found, lambda r, i: F.struct(r["start"].alias("start"), r["before"].alias("before"), end(rows, found, i).alias("end")))))
+
+    def cleaned(stretches: Column) -> Column:
+        """The text between the stretches, cut out of one long piece of it per block of them."""
+
+        def piece(part: Column) -> Column:
+            base = part[0]["before"]
+            text = F.substring(F.col("text"), base + 1, F.get(part, F.size(part) - 1)["start"] - base)
+            return let(text, lambda held: F.transform(part, lambda s: F.substring(held, s["before"] - base + 1, s["start"] - s["before"])))
+
+        rest = F.substring(F.col("text"), F.get(stretches, F.size(stretches) - 1)["end"] + 1, F.length("text"))
+        return F.array_join(F.concat(F.flatten(F.transform(blocks(stretches), piece)), F.array(rest)), mark)
+
+    return docs.withColumn("text", F.when(F.size("secrets") > 0, let(merged(F.col("secrets")), cleaned)).otherwise(F.col("text"))).drop("secrets")
