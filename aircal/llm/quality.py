@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aircal.llm.sqlish import WHITE_SPACE, let, words
-from aircal.llm.words import sampled
+from aircal.llm.words import sampled, unused_name
 
 BUCKETS = 1 << 16
-# At most this many trusted documents make the target; the corpus counts cover all texts.
+# Trusted documents that make the target, unless a caller asks for more; the corpus counts cover all texts.
 TRUSTED_TEXTS = 20_000
 PRIOR = 20
 LEAST_RATIO = -0.12
@@ -60,7 +60,7 @@ def repeated_words(hashes: Column) -> Column:
     return F.when(F.size(hashes) >= REPEAT_WINDOW, let(window, counted)).otherwise(0)
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+def log_ratios(docs: DataFrame, trusted: DataFrame, trusted_texts: int) -> DataFrame:
     """One row: for each bucket the log of its share in trusted text over its share in all text.
 
     ``PRIOR`` occurrences at the corpus's own share are added to what trusted text has, so
@@ -68,7 +68,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     be the rated document's own, is left out of the corpus's. Tasks count into at most ``BUCKETS`` rows each
     before anything is shuffled.
     """
-    target = F.broadcast(sampled(trusted.select("doc_id"), TRUSTED_TEXTS).distinct().withColumn("trusted", F.lit(1)))
+    target = F.broadcast(sampled(trusted.select("doc_id"), trusted_texts).distinct().withColumn("trusted", F.lit(1)))
     hashed = docs.select("doc_id", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes")).join(target, "doc_id", "left")
     counts = (
         hashed.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), F.explode(let(F.col("hashes"), buckets)).alias("bucket"))
@@ -80,10 +80,11 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return table.select(F.transform("rows", lambda r: F.log((r.t + PRIOR) / (F.greatest(r.n - 1, F.lit(0)) * F.col("share") + PRIOR))).alias("ratios"))
 
 
-def rate_quality(docs: DataFrame, trusted: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
+def rate_quality(docs: DataFrame, trusted: DataFrame, least_ratio: float = LEAST_RATIO, trusted_texts: int = TRUSTED_TEXTS) -> DataFrame:
     """``docs`` with measures of the whole text, ``log_ratio``, ``base_failed`` and ``kept``.
 
-    ``trusted`` lists the ``doc_id`` of documents known to be good. The measures are
+    ``trusted`` lists the ``doc_id`` of documents known to be good; at most
+    ``trusted_texts`` of them, picked by a hash, are counted as the target. The measures are
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, how many of
     ``#*$%&|<>`` occur; ``n_dup_lines``, lines with a word that equal an earlier line; and
     ``n_repeat_words``, words in five-word windows found twice or more. ``base_failed``
@@ -101,19 +102,22 @@ def rate_quality(docs: DataFrame, trusted: DataFrame, least_ratio: float = LEAST
     }
 
     def rated(hashes: Column) -> Column:
-        ratio = let(F.col("ratios"), lambda r: F.aggregate(buckets(hashes), F.lit(0.0), lambda total, b: total + F.get(r, b)))
+        ratio = let(F.col(ratios), lambda r: F.aggregate(buckets(hashes), F.lit(0.0), lambda total, b: total + F.get(r, b)))
         return F.struct(
             F.size(hashes).cast("bigint").alias("n_words"),
             repeated_words(hashes).cast("bigint").alias("n_repeat_words"),
             (ratio / F.greatest(2 * F.size(hashes) - 1, F.lit(1))).alias("log_ratio"),
         )
 
+    ratios = unused_name(docs, "ratios")
+    found = let(F.transform(words(F.col("text")), lambda w: F.xxhash64(w)), rated)
+    replaced = (*measures, "n_words", "n_repeat_words", "log_ratio", "base_failed", "kept")
+    rest = [c for c in docs.columns if c not in replaced]
+    # A row of its own holds what was found, so that filters on it don't work it out again.
     return (
-        docs.withColumns(measures)
-        .withColumn("ratios", log_ratios(docs, trusted).scalar())
-        .withColumn("rated", let(F.transform(words(F.col("text")), lambda w: F.xxhash64(w)), rated))
-        .withColumns({n: F.col(f"rated.{n}") for n in ("n_words", "n_repeat_words", "log_ratio")})
-        .drop("rated", "ratios")
+        docs.select(*rest, *(m.alias(n) for n, m in measures.items()))
+        .withColumn(ratios, log_ratios(docs, trusted, trusted_texts).scalar())
+        .select(*rest, *measures, F.inline(F.array(found)))
         .withColumn("base_failed", F.expr(f"n_words < {LEAST_WORDS} or 100 * n_repeat_words > {MOST_REPEATED} * n_words"))
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= least_ratio))
     )
