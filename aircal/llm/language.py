@@ -119,12 +119,15 @@ def train_language_model(texts: list[str], languages: list[str], width: int = 16
 
 
 def fit_language_model(docs: DataFrame, size: int = TRAINING_TEXTS) -> LanguageModel:
-    """Learn from at most ``size`` of the rows of ``docs`` that have text and ``lang``."""
+    """Learn from at most ``size`` of the rows of ``docs`` that have text and ``lang``.
+
+    Without such a row the model knows no language and finds every text undetermined.
+    """
     labelled = docs.where("text is not null and lang is not null")
     picked = F.broadcast(sampled(labelled.select("doc_id"), size).distinct())
     rows = labelled.join(picked, "doc_id").select("doc_id", "text", "lang").limit(2 * size).toArrow().sort_by([("doc_id", "ascending")])
     if not rows.num_rows:
-        raise ValueError("no row has both a text and a language to learn from")
+        return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32), 1.0, 1.0)
     return train_language_model(rows["text"].to_pylist(), rows["lang"].to_pylist())
 
 
@@ -148,6 +151,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         letters = ascii_letters[bounds[1:]] > ascii_letters[bounds[:-1]]
         for i in np.flatnonzero(~letters):
             letters[i] = any(map(str.isalpha, texts[int(i)].as_py() or ""))
+        letters &= m.languages != [UNDETERMINED]
         score = np.where(letters, chance[np.arange(len(best)), best], 0.0)
         names = [m.languages[k] if known else UNDETERMINED for k, known in zip(best, letters)]
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score), pa.array(letters & (score >= m.least))], IDENTIFIED.names)

@@ -196,12 +196,13 @@ def train_toxicity_model(texts: list[str], toxic: list[int], toxic_share: float
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, size: int = TRAINING_TEXTS) -> ToxicityModel:
     """Learn from the texts of at most ``size`` labelled documents of each class.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Without a label the model finds every
+    text harmless.
     """
     known = labels.where("toxic is not null").select("doc_id", "toxic")
     share = known.agg(F.avg("toxic")).first()[0]
     if share is None:
-        raise ValueError("no label to learn from")
+        return train_toxicity_model([], [])
     picked = sampled(known.where("toxic = 1"), size).union(sampled(known.where("toxic = 0"), size)).dropDuplicates(["doc_id"])
     rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").limit(4 * size).toArrow().sort_by([("doc_id", "ascending")])
     return train_toxicity_model(rows["text"].to_pylist(), rows["toxic"].to_pylist(), float(share))
