@@ -34,25 +34,24 @@ STATUSES = ("header", "ignored", "malformed", "duplicate", "unparsable", "sentin
 def read_export_files(spark: SparkSession, paths) -> DataFrame:
     """Read CSV export files into ``(file, line_no, line)`` rows.
 
-    Each file is read as one text value and split into numbered lines, so
-    line numbers are exact. Device exports are small files; the read is
-    spread over files. A missing path raises ``FileNotFoundError``.
+    Large files are read in splits by several tasks. A line's number is its place in its
+    split plus the lines of the file's earlier splits, of which only the counts are summed.
+    A missing path raises ``FileNotFoundError``.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     for p in paths:
         if "://" not in p and not glob.glob(p):
             raise FileNotFoundError(p)
-    whole = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value")
-    )
-    lines = whole.select("file", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"))
-    # A final newline leaves one empty trailing piece, which is not a line of the file.
-    last = F.max("pos").over(Window.partitionBy("file"))
-    return (
-        lines.withColumn("_last", last)
-        .where(~((F.col("pos") == F.col("_last")) & (F.col("line") == "")))
-        .select("file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("id"),
+        F.col("value").alias("line"),
     )
+    counts = lines.groupBy("file", "split").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = counts.select("file", "split", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return lines.join(splits, ["file", "split"]).select("file", (F.col("before") + F.col("id") - F.col("first") + 1).alias("line_no"), "line")
 
 
 def sensor_of_file(file_col) -> F.Column:
