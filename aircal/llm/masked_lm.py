@@ -1,11 +1,14 @@
 """Masked pseudo-likelihood of documents under a bidirectional window network.
 
-The network predicts each token's class from the tokens on both sides of it. Frequent
-words are classes of their own, the others fall into classes by their endings; within
-its class a word has its share of the corpus count. Classes of a window are few, so
-the corpus is summed up exactly as counts of windows: every task counts its texts,
-Spark adds the counts up, and the network is trained on the totals of all documents.
-For the same reason the trained network is a table when it scores.
+Every token is predicted from both sides. Half of its probability comes from a network
+that predicts the token's class from the classes of both neighbours, times the token's
+share of its class. Frequent words are classes of their own, the others fall into classes
+by their endings. The other half comes from how often the token follows its left and
+precedes its right neighbour in the corpus.
+
+Windows of classes are few, so the network is trained on their exact counts over the whole
+corpus. Words and pairs of words are as many as the corpus has. They stay in Spark, which
+hands every block of texts the counts of just the words and pairs that the block holds.
 """
 
 from __future__ import annotations
@@ -15,35 +18,54 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aircal.llm.words import hash_spans, prepare_batches, text_bytes, word_spans
+from aircal.llm.words import BATCH_BYTES, hash_spans, mix, prepare_batches, staged, text_bytes, unused_name, word_spans
 
 CLASSES = 128
 ENDINGS = 32
-BUCKETS = 1 << 16
+# Texts of this many bytes ask for the counts of their words together.
+BLOCK_BYTES = 8 << 20
+NETWORK_WEIGHT = 0.5
 _EDGE = 0  # the class beyond either end of a text
 _FREQUENT = CLASSES - ENDINGS - 1
 
-SCORED = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("log_likelihood", T.DoubleType())])
+SCORES = {"n_tokens": T.LongType(), "log_likelihood": T.DoubleType(), "mean_log_likelihood": T.DoubleType()}
 
 
 @dataclass(frozen=True)
 class WindowModel:
-    class_of: np.ndarray  # of each bucket
-    log_share: np.ndarray  # of each bucket in its class
+    frequent: np.ndarray  # hashes of the words with a class of their own, ascending
+    class_size: np.ndarray  # tokens of each class in the corpus
     log_class: np.ndarray  # [left, right, token]
 
 
-def buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of each word, by its ending and its hash, and the bounds of the texts."""
+def hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each word, hash of its last two bytes, and the bounds of the texts."""
     data, bounds = text_bytes(texts)
     starts, ends = word_spans(data, bounds)
     word, ending = hash_spans(data, (starts, ends), (np.maximum(starts, ends - 2), ends))
-    size = BUCKETS // ENDINGS
-    return ((ending % np.uint64(ENDINGS)) * np.uint64(size) + word % np.uint64(size)).astype(np.int64), np.searchsorted(starts, bounds)
+    return word, ending, np.searchsorted(starts, bounds)
+
+
+def classes_of(frequent: np.ndarray, word: np.ndarray, ending: np.ndarray) -> np.ndarray:
+    by_ending = CLASSES - ENDINGS + (ending % np.uint64(ENDINGS)).astype(np.int64)
+    if not len(frequent):
+        return by_ending
+    place = np.searchsorted(frequent, word).clip(max=len(frequent) - 1)
+    return np.where(frequent[place] == word, place + 1, by_ending)
+
+
+def pair_keys(word: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Key of each word with the one before it, and whether both stand in one text."""
+    inside = np.ones(len(word), bool)
+    inside[bounds[:-1][np.diff(bounds) > 0]] = False
+    before = np.concatenate([word[:1], word[:-1]])
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word), inside
 
 
 def windows(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -75,6 +97,70 @@ def corpus_counts(docs: DataFrame, cells: Callable[[pa.Array], np.ndarray], size
     return total
 
 
+def byte_cuts(texts: pa.Array, size: int) -> np.ndarray:
+    """Rows at which to cut ``texts`` so that no part exceeds ``size`` bytes by more than a text."""
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    part = (np.cumsum(lengths, dtype=np.int64) - lengths) // size
+    return np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(texts)]])
+
+
+def in_blocks(docs: DataFrame, block: str) -> DataFrame:
+    """``docs``, staged, with the number of the block of texts that each row belongs to."""
+    text = docs.columns.index("text")
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, sofar = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+            ends = sofar + np.cumsum(lengths, dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first + (ends - lengths) // BLOCK_BYTES)], [*batch.schema.names, block])
+            sofar = ends[-1] if len(ends) else sofar
+
+    return staged(docs.mapInArrow(numbered, T.StructType([*docs.schema.fields, T.StructField(block, T.LongType())])), "scored-texts")
+
+
+def key_counts(docs: DataFrame, block: str) -> DataFrame:
+    """How often each word and each pair of neighbours occurs in each block: ``block, key, n``."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, current = [], None
+
+        def summed() -> pa.RecordBatch:
+            keys, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), current)), pa.array(keys.view(np.int64)), pa.array(n)], ["block", "key", "n"])
+
+        for batch in batches:
+            numbers = batch.column(1).to_numpy()
+            cuts = np.concatenate([[0], np.flatnonzero(np.diff(numbers)) + 1, [len(numbers)]])
+            for start, end in zip(cuts[:-1], cuts[1:]):
+                if start == end:
+                    continue
+                if held and numbers[start] != current:
+                    yield summed()
+                    held = []
+                current = numbers[start]
+                word, _, bounds = hashed_tokens(batch.column(0).slice(start, end - start))
+                pairs, inside = pair_keys(word, bounds)
+                held += [word, pairs[inside]]
+        if held:
+            yield summed()
+
+    return docs.select("text", block).mapInArrow(counted, "block bigint, key bigint, n bigint")
+
+
+def frequent_words(docs: DataFrame, size: int = _FREQUENT) -> np.ndarray:
+    """Hashes of the ``size`` most frequent words, ascending."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, n = np.unique(hashed_tokens(batch.column(0))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
+    words = docs.select("text").mapInArrow(counted, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    top = words.orderBy(F.desc("n"), "word").limit(size).toArrow()
+    return np.sort(top["word"].to_numpy().astype(np.int64).view(np.uint64))
+
+
 def train_window_network(counts: np.ndarray, width: int = 32, epochs: int = 30, rate: float = 0.01) -> np.ndarray:
     """Log-probability of each token class for each pair of neighbours.
 
@@ -117,48 +203,78 @@ def train_window_network(counts: np.ndarray, width: int = 32, epochs: int = 30,
     return np.concatenate([forward(part)[1] for part in np.array_split(np.arange(classes**2), 16)]).reshape(counts.shape)
 
 
-def fit_masked_lm(docs: DataFrame) -> WindowModel:
-    """Count words, then windows, over the whole texts of ``docs`` and train on the totals."""
+def fit_window_model(docs: DataFrame) -> WindowModel:
+    """Count windows of word classes over the whole texts of ``docs`` and train on the totals."""
     prepare_batches(docs.sparkSession)
-    words = corpus_counts(docs, lambda texts: buckets(texts)[0], BUCKETS)
-    class_of = CLASSES - ENDINGS + np.arange(BUCKETS) // (BUCKETS // ENDINGS)
-    class_of[np.argsort(-words, kind="stable")[:_FREQUENT]] = np.arange(1, _FREQUENT + 1)
+    frequent = frequent_words(docs)
 
     def cells(texts: pa.Array) -> np.ndarray:
-        found, bounds = buckets(texts)
-        return windows(class_of[found], bounds)
+        word, ending, bounds = hashed_tokens(texts)
+        return windows(classes_of(frequent, word, ending), bounds)
 
     counts = corpus_counts(docs, cells, CLASSES**3).reshape((CLASSES,) * 3)
-    smooth = words + 0.5
-    log_share = np.log(smooth / np.bincount(class_of, smooth, CLASSES)[class_of])
-    return WindowModel(class_of, log_share.astype(np.float32), train_window_network(counts).astype(np.float32))
-
+    return WindowModel(frequent, counts.sum(axis=(0, 1)), train_window_network(counts).astype(np.float32))
 
-def score_texts(model: WindowModel, texts: pa.Array) -> pa.Array:
-    found, bounds = buckets(texts)
-    logs = model.log_class.reshape(-1)[windows(model.class_of[found], bounds)] + model.log_share[found]
-    sums = np.concatenate([[0.0], np.cumsum(logs, dtype=np.float64)])
-    return pa.StructArray.from_arrays([pa.array(np.diff(bounds)), pa.array(sums[bounds[1:]] - sums[bounds[:-1]])], ["n_tokens", "log_likelihood"])
 
+def token_log_likelihoods(model: WindowModel, texts: pa.Array, count: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of each token given both neighbours, and the bounds of the texts.
 
-def score_documents(docs: DataFrame, model: WindowModel | None = None) -> DataFrame:
+    ``count`` tells how often words and pairs occur elsewhere in the corpus.
+    """
+    word, ending, bounds = hashed_tokens(texts)
+    token_class = classes_of(model.frequent, word, ending)
+    pairs, inside = pair_keys(word, bounds)
+    alone, paired = count(word), np.append(count(pairs) * inside, 0.0)
+    share = np.where(token_class <= _FREQUENT, 1.0, (alone + 0.5) / (model.class_size[token_class] + 1))
+    by_class = np.exp(model.log_class.reshape(-1)[windows(token_class, bounds)].astype(float)) * share
+    known = np.concatenate([[1.0], np.maximum(alone, 1.0), [1.0]])
+    by_neighbours = (paired[:-1] / known[:-2] + paired[1:] / known[2:]) / 2
+    return np.log(NETWORK_WEIGHT * by_class + (1 - NETWORK_WEIGHT) * np.minimum(by_neighbours, 1.0)), bounds
+
+
+def score_documents(docs: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
     """``docs`` with ``n_tokens``, ``log_likelihood`` and ``mean_log_likelihood``.
 
-    Each token of the whole text is predicted from both sides; the natural logs of the
-    conditional probabilities are summed. Without a ``model`` one is fitted to all of
-    ``docs``. Null, empty and blank texts have no tokens, a sum of 0 and a null mean.
-    Columns of these names in the input are replaced.
+    Each token of the whole text is predicted from both sides by a model of the whole
+    ``corpus``; the natural logs of the conditional probabilities are summed. Without a
+    ``corpus`` the model is one of ``docs``, and an occurrence does not count as evidence for
+    itself. Null, empty and blank texts have no tokens, a sum of 0 and a null mean. Repeated
+    rows score alike. Columns of these names in the input are replaced.
     """
-    prepare_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model or fit_masked_lm(docs))  # 9 MB, whatever the corpus
-
-    @F.arrow_udf(SCORED)
-    def scored(texts: pa.Array) -> pa.Array:
-        return score_texts(shared.value, texts)
-
-    return (
-        docs.withColumn("scored", scored("text"))
-        .withColumns({name: F.col(f"scored.{name}") for name in SCORED.names})
-        .withColumn("mean_log_likelihood", F.expr("log_likelihood / nullif(n_tokens, 0)"))
-        .drop("scored")
-    )
+    spark = docs.sparkSession
+    prepare_batches(spark)
+    docs = docs.drop(*SCORES)
+    block = unused_name(docs, "block")
+    texts = in_blocks(docs, block)
+    model = spark.sparkContext.broadcast(fit_window_model(texts if corpus is None else corpus))  # 8 MB, whatever the corpus
+    counts, itself = key_counts(texts, block), 1
+    if corpus is not None:
+        elsewhere = key_counts(corpus.select("text", F.lit(0).cast("bigint").alias(block)), block)
+        counts, itself = counts.withColumn("n", F.lit(0).cast("bigint")).union(elsewhere.withColumn("block", F.lit(None).cast("bigint"))), 0
+    # A key has at most one row a block, so even the most frequent word makes a short group.
+    total = F.sum("n").over(Window.partitionBy("key")) - itself
+    known = counts.select("block", "key", total.alias("n")).where("n > 0 and block is not null")
+
+    def scored(rows: pa.Table, known: pa.Table) -> pa.Table:
+        keys, n = known["key"].to_numpy().view(np.uint64), known["n"].to_numpy().astype(float)
+        order = np.argsort(keys)
+        keys, n = np.append(keys[order], np.uint64(0)), np.append(n[order], 0.0)
+
+        def count(wanted: np.ndarray) -> np.ndarray:
+            place = np.searchsorted(keys[:-1], wanted)
+            return np.where(keys[place] == wanted, n[place], 0.0)
+
+        column = rows["text"].combine_chunks()
+        cuts, sizes, sums = byte_cuts(column, BATCH_BYTES), [], []
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            logs, bounds = token_log_likelihoods(model.value, column.slice(start, end - start), count)
+            upto = np.concatenate([[0.0], np.cumsum(logs)])[bounds]
+            sizes.append(np.diff(bounds))
+            sums.append(np.diff(upto))
+        size, total = np.concatenate(sizes), np.concatenate(sums)
+        mean = pa.array(total / np.maximum(size, 1), mask=size == 0)
+        held = rows.drop_columns([block])
+        return pa.table([*held.columns, pa.array(size), pa.array(total), mean], [*held.column_names, *SCORES])
+
+    schema = T.StructType([*docs.schema.fields, *(T.StructField(name, kind) for name, kind in SCORES.items())])
+    return texts.groupBy(block).cogroup(known.groupBy("block")).applyInArrow(scored, schema)
