@@ -13,6 +13,7 @@ hands every block of texts the counts of just the words and pairs that the block
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -20,16 +21,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aircal.llm.words import BATCH_BYTES, hash_spans, mix, prepare_batches, staged, text_bytes, unused_name, word_spans
+from aircal.config import output_path
+from aircal.llm.words import BATCH_BYTES, hash_spans, mix, prepare_batches, text_bytes, unused_name, word_spans
 
 CLASSES = 128
 ENDINGS = 32
 # Texts of this many bytes ask for the counts of their words together.
 BLOCK_BYTES = 8 << 20
+# Keys of about this many bytes of text are summed up together.
+SHARD_BYTES = 32 << 20
+MOST_BUCKETS = 100_000  # Spark's own limit
 NETWORK_WEIGHT = 0.5
 _EDGE = 0  # the class beyond either end of a text
 _FREQUENT = CLASSES - ENDINGS - 1
@@ -97,55 +102,95 @@ def corpus_counts(docs: DataFrame, cells: Callable[[pa.Array], np.ndarray], size
     return total
 
 
+def total_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def byte_lengths(texts: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
 def byte_cuts(texts: pa.Array, size: int) -> np.ndarray:
     """Rows at which to cut ``texts`` so that no part exceeds ``size`` bytes by more than a text."""
-    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    part = (np.cumsum(lengths, dtype=np.int64) - lengths) // size
+    lengths = byte_lengths(texts)
+    part = (np.cumsum(lengths) - lengths) // size
     return np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(texts)]])
 
 
 def in_blocks(docs: DataFrame, block: str) -> DataFrame:
-    """``docs``, staged, with the number of the block of texts that each row belongs to."""
-    text = docs.columns.index("text")
+    """``docs`` with the number of the block of texts that each row belongs to.
+
+    The rows are written to the cluster's shared folder as a table bucketed by block, so that
+    later steps group them without a shuffle.
+    """
+    spark, text = docs.sparkSession, docs.columns.index("text")
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, sofar = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-            ends = sofar + np.cumsum(lengths, dtype=np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first + (ends - lengths) // BLOCK_BYTES)], [*batch.schema.names, block])
+            ends = sofar + np.cumsum(byte_lengths(batch.column(text)))
+            starts = np.concatenate([[sofar], ends[:-1]])[: len(ends)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first + starts // BLOCK_BYTES)], [*batch.schema.names, block])
             sofar = ends[-1] if len(ends) else sofar
 
-    return staged(docs.mapInArrow(numbered, T.StructType([*docs.schema.fields, T.StructField(block, T.LongType())])), "scored-texts")
+    rows = docs.mapInArrow(numbered, T.StructType([*docs.schema.fields, T.StructField(block, T.LongType())]))
+    buckets = min(2 * total_bytes(docs) // BLOCK_BYTES + 1, MOST_BUCKETS)
+    name = f"scored_texts_{uuid.uuid4().hex}"
+    rows.write.bucketBy(buckets, block).sortBy(block).option("path", output_path(spark, "corpus", name)).saveAsTable(name)
+    return spark.table(name)
 
 
-def key_counts(docs: DataFrame, block: str) -> DataFrame:
-    """How often each word and each pair of neighbours occurs in each block: ``block, key, n``."""
+def block_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all words and pairs of neighbours in ``texts``, ascending, and how often each occurs."""
+    held, cuts = [np.zeros(0, np.uint64)], byte_cuts(texts, BATCH_BYTES)
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        word, _, bounds = hashed_tokens(texts.slice(start, end - start))
+        pairs, inside = pair_keys(word, bounds)
+        held += [word, pairs[inside]]
+    return np.unique(np.concatenate(held), return_counts=True)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, current = [], None
 
-        def summed() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), current)), pa.array(keys.view(np.int64)), pa.array(n)], ["block", "key", "n"])
+def packed(values: np.ndarray) -> bytes:
+    """64-bit ``values`` byte place by byte place, which compresses well if they are small or sorted."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
-        for batch in batches:
-            numbers = batch.column(1).to_numpy()
-            cuts = np.concatenate([[0], np.flatnonzero(np.diff(numbers)) + 1, [len(numbers)]])
-            for start, end in zip(cuts[:-1], cuts[1:]):
-                if start == end:
-                    continue
-                if held and numbers[start] != current:
-                    yield summed()
-                    held = []
-                current = numbers[start]
-                word, _, bounds = hashed_tokens(batch.column(0).slice(start, end - start))
-                pairs, inside = pair_keys(word, bounds)
-                held += [word, pairs[inside]]
-        if held:
-            yield summed()
-
-    return docs.select("text", block).mapInArrow(counted, "block bigint, key bigint, n bigint")
+
+def unpacked(data: pa.Scalar, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def key_counts(texts: DataFrame, block: str, shards: int) -> DataFrame:
+    """Keys of each block with their counts, cut into ``shards`` ranges of keys."""
+    starts = np.arange(shards, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // shards)
+
+    def counted(rows: pa.Table) -> pa.Table:
+        keys, n = block_keys(rows["text"].combine_chunks())
+        cuts = np.append(np.searchsorted(keys, starts), len(keys))
+        filled = np.flatnonzero(np.diff(cuts))
+        part = lambda values: pa.array([packed(values[cuts[i] : cuts[i + 1]]) for i in filled], pa.binary())
+        return pa.table([pa.array([rows[block][0].as_py()] * len(filled), pa.int64()), pa.array(filled), part(keys), part(n)], ["block", "shard", "keys", "n"])
+
+    return texts.select("text", block).groupBy(block).applyInArrow(counted, "block bigint, shard bigint, keys binary, n binary")
+
+
+def corpus_totals(counts: DataFrame, evidence: Column, itself: int) -> DataFrame:
+    """For the keys of each block and shard, in their order, the count in all rows with ``evidence``, less ``itself``.
+
+    A key has one entry a block at most, so even the most frequent word leaves a shard small.
+    Rows without a block only count.
+    """
+
+    def summed(rows: pa.Table) -> pa.Table:
+        keys = [unpacked(k, np.uint64) for k in rows["keys"]]
+        n = [unpacked(n, np.int64) * counts for n, counts in zip(rows["n"], rows["evidence"].to_pylist())]
+        _, place = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(place, np.concatenate(n)).astype(np.int64) - itself
+        ends = np.cumsum([len(k) for k in keys])
+        asked = [i for i, b in enumerate(rows["block"].to_pylist()) if b is not None]
+        answers = [packed(total[place[ends[i] - len(keys[i]) : ends[i]]]) for i in asked]
+        return pa.table([rows["block"].take(asked), rows["shard"].take(asked), pa.array(answers, pa.binary())], ["block", "shard", "n"])
+
+    return counts.withColumn("evidence", evidence.cast("int")).groupBy("shard").applyInArrow(summed, "block bigint, shard bigint, n binary")
 
 
 def frequent_words(docs: DataFrame, size: int = _FREQUENT) -> np.ndarray:
@@ -247,21 +292,24 @@ def score_documents(docs: DataFrame, corpus: DataFrame | None = None) -> DataFra
     block = unused_name(docs, "block")
     texts = in_blocks(docs, block)
     model = spark.sparkContext.broadcast(fit_window_model(texts if corpus is None else corpus))  # 8 MB, whatever the corpus
-    counts, itself = key_counts(texts, block), 1
-    if corpus is not None:
-        elsewhere = key_counts(corpus.select("text", F.lit(0).cast("bigint").alias(block)), block)
-        counts, itself = counts.withColumn("n", F.lit(0).cast("bigint")).union(elsewhere.withColumn("block", F.lit(None).cast("bigint"))), 0
-    # A key has at most one row a block, so even the most frequent word makes a short group.
-    total = F.sum("n").over(Window.partitionBy("key")) - itself
-    known = counts.select("block", "key", total.alias("n")).where("n > 0 and block is not null")
-
-    def scored(rows: pa.Table, known: pa.Table) -> pa.Table:
-        keys, n = known["key"].to_numpy().view(np.uint64), known["n"].to_numpy().astype(float)
-        order = np.argsort(keys)
-        keys, n = np.append(keys[order], np.uint64(0)), np.append(n[order], 0.0)
+    sources = [texts] if corpus is None else [texts, in_blocks(corpus.select("text"), block)]
+    shards = sum(map(total_bytes, sources)) // SHARD_BYTES + 1
+    counts = key_counts(texts, block, shards)
+    if corpus is None:
+        totals = corpus_totals(counts, F.lit(True), itself=1)
+    else:
+        elsewhere = key_counts(sources[1], block, shards).withColumn("block", F.lit(None).cast("bigint"))
+        totals = corpus_totals(counts.union(elsewhere), F.col("block").isNull(), itself=0)
+
+    def scored(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        keys, _ = block_keys(rows["text"].combine_chunks())
+        n = [unpacked(part, np.int64) for part in totals.sort_by("shard")["n"]]
+        n = np.concatenate(n).astype(float) if n else np.zeros(0)
 
         def count(wanted: np.ndarray) -> np.ndarray:
-            place = np.searchsorted(keys[:-1], wanted)
+            if not len(keys):
+                return np.zeros(len(wanted))
+            place = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
             return np.where(keys[place] == wanted, n[place], 0.0)
 
         column = rows["text"].combine_chunks()
@@ -277,4 +325,4 @@ def score_documents(docs: DataFrame, corpus: DataFrame | None = None) -> DataFra
         return pa.table([*held.columns, pa.array(size), pa.array(total), mean], [*held.column_names, *SCORES])
 
     schema = T.StructType([*docs.schema.fields, *(T.StructField(name, kind) for name, kind in SCORES.items())])
-    return texts.groupBy(block).cogroup(known.groupBy("block")).applyInArrow(scored, schema)
+    return texts.groupBy(block).cogroup(totals.groupBy("block")).applyInArrow(scored, schema)
