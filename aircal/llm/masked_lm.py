@@ -33,7 +33,7 @@ ENDINGS = 32
 # Texts of this many bytes ask for the counts of their words together.
 BLOCK_BYTES = 8 << 20
 # Keys of about this many bytes of text are summed up together.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 8 << 20
 MOST_BUCKETS = 100_000  # Spark's own limit
 NETWORK_WEIGHT = 0.5
 _EDGE = 0  # the class beyond either end of a text
