@@ -160,3 +160,16 @@ def test_five_saved_models_score_the_later_period(spark):
     errors = errors[found[found.model == "linear"].groupby("sensor").size() >= 50]
     for name in ("forest", "boosting", "short_boosting"):
         assert (errors[name] <= 1.3 * errors.neighbours + 1).all()
+
+
+def test_trees_of_a_forest_grow_together_as_they_would_alone(monkeypatch):
+    rng = np.random.default_rng(3)
+    x = np.round(rng.normal(size=(60, 4)), 1)
+    y = np.round(x[:, 0] * 3 + rng.normal(size=60), 1)
+    calls, grow = [], trees._grow_together
+    monkeypatch.setattr(trees, "_grow_together", lambda *args: calls.append(1) or grow(*args))
+    forest = trees.fit_ensemble(x, y, trees.FOREST)
+    assert len(calls) == 1
+    alone = [trees.fit_ensemble(x, y, trees.FOREST, [tree]) for tree in range(trees.FOREST.n_trees)]
+    for part in ("tree_sizes", "feature", "threshold", "left", "right", "value"):
+        assert forest[part] == [v for tree in alone for v in tree[part]]
