@@ -2,6 +2,7 @@
 ensembles' guarantees, and the model registry round trip."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,3 +174,13 @@ def test_trees_of_a_forest_grow_together_as_they_would_alone(monkeypatch):
     alone = [trees.fit_ensemble(x, y, trees.FOREST, [tree]) for tree in range(trees.FOREST.n_trees)]
     for part in ("tree_sizes", "feature", "threshold", "left", "right", "value"):
         assert forest[part] == [v for tree in alone for v in tree[part]]
+
+
+def test_large_models_are_saved_in_small_row_groups(spark, tmp_path):
+    """Readers decode a row group at once, so a few large models must fill one."""
+    value = F.transform(F.sequence(F.lit(1), F.lit(100_000)), lambda i: F.rand(1) + i)
+    models = spark.range(0, 80, 1, 1).select(F.col("id").cast("string").alias("sensor"), value.alias("value"))
+    saved = store.save_models(models, str(tmp_path), F.col("sensor"), 1, F.lit("[]"))
+    groups = [m.row_group(g).num_rows for f in tmp_path.rglob("*.parquet") for m in [pq.read_metadata(f)] for g in range(m.num_row_groups)]
+    assert sum(groups) == 80 and max(groups) <= 40
+    assert store.load_models(spark, str(tmp_path), 1, saved).count() == 80
