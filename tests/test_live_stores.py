@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aircal.fields import CHANNELS, LINEAR_FEATURES
+from aircal.operators.clean import DELIVERIES_PER_TASK, collapse_deliveries
 from aircal.plans import store
 from aircal.streaming import estimates
 
@@ -90,3 +91,11 @@ def test_every_sample_is_estimated_once_whatever_stops_the_stream(spark, sensors
     for key, (at, values) in wanted.items():
         assert found[key].received_at.astimezone(UTC) == at
         assert found[key].estimate == pytest.approx(1.5 + 0.5 * sum(values[f] for f in LINEAR_FEATURES))
+
+
+def test_tasks_follow_the_deliveries_and_keep_hours_together(spark):
+    rows = spark.createDataFrame([r for day in feed() for r in day], SCHEMA)
+    samples = collapse_deliveries(rows, CHANNELS, 40 * DELIVERIES_PER_TASK)
+    placed = samples.select("sensor", F.date_trunc("hour", "ts").alias("hour"), F.spark_partition_id().alias("task")).distinct().collect()
+    assert len({r.task for r in placed}) > 20
+    assert len({(r.sensor, r.hour) for r in placed}) == len(placed)
