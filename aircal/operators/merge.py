@@ -8,13 +8,13 @@ the day of ``ts``. The clean sensor table is its ``reason IS NULL`` part.
 Batches arrive in order of arrival time, so the first batch that holds a
 key holds its earliest copy. Merging a batch therefore appends only keys the
 table lacks; a later copy never replaces the earliest one, and replaying a
-batch appends nothing. The lookup of existing keys reads only the ``ts``
-days the batch touches (partition pruning), not the whole table.
+batch appends nothing. The lookup of existing keys lists and reads only the
+folders of the ``ts`` days that the batch touches, not the whole table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -31,25 +31,38 @@ def read_if_exists(spark: SparkSession, path: str):
         return None
 
 
-def new_samples(spark: SparkSession, table_path: str, batch: DataFrame, sensors: DataFrame) -> DataFrame:
-    """The batch's samples whose key the table does not hold yet, classified."""
-    samples = classify_samples(collapse_deliveries(batch, CHANNELS), sensors).withColumn("day", F.to_date("ts"))
-    existing = read_if_exists(spark, table_path)
-    if existing is None:
+def read_days(spark: SparkSession, path: str, days, schema: str) -> DataFrame | None:
+    """The rows of ``days`` (texts) in a table partitioned by ``day``; None if it has none of them."""
+    folders = f"{path}/day={{{','.join(sorted(days))}}}"
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(folders)
+    except AnalysisException:
+        return None
+
+
+def new_samples(spark: SparkSession, table_path: str, batch: DataFrame, sensors: DataFrame, before: int | None = None) -> DataFrame:
+    """The batch's samples whose key the table does not hold yet, classified, with ``day``.
+
+    With ``before``, only what batches of a smaller ``batch_id`` wrote counts as held.
+    """
+    # One row per day of samples, however many arrived.
+    deliveries = dict(batch.groupBy(F.to_date("ts").cast("string")).count().collect())
+    samples = classify_samples(collapse_deliveries(batch, CHANNELS, sum(deliveries.values())), sensors).withColumn("day", F.to_date("ts"))
+    schema = "sensor string, ts timestamp, day date" + (", batch_id bigint" if before is not None else "")
+    known = read_days(spark, table_path, [d for d in deliveries if d], schema)
+    if known is None:
         return samples
-    days = samples.select("day").distinct()
-    known = existing.select("sensor", "ts", "day").join(days, "day", "left_semi")
-    return samples.join(known, ["sensor", "ts", "day"], "left_anti")
+    if before is not None:
+        known = known.where(F.col("batch_id") < before)
+    return samples.join(known.select("sensor", "ts", "day"), ["sensor", "ts", "day"], "left_anti")
 
 
 def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, sensors: DataFrame) -> int:
     """Append the batch's new samples to the table; returns how many were added."""
-    fresh = new_samples(spark, table_path, batch, sensors).select(*SAMPLE_COLUMNS, "day").persist()
-    added = fresh.count()
-    if added:
-        fresh.write.mode("append").partitionBy("day").parquet(table_path)
-    fresh.unpersist()
-    return added
+    added = Observation()
+    fresh = new_samples(spark, table_path, batch, sensors).select(*SAMPLE_COLUMNS, "day")
+    fresh.observe(added, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy("day").parquet(table_path)
+    return added.get["rows"]
 
 
 def clean_part(table: DataFrame) -> DataFrame:

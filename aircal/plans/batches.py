@@ -16,7 +16,7 @@ from aircal.sources.tables import Tables
 def stage_by_arrival_day(spark: SparkSession, source: str, path: str) -> list:
     """Write the delivered rows partitioned by UTC day of arrival; return the days in order."""
     raw = Tables(spark, source).sensor_readings(CHANNELS).withColumn("arrival_day", F.to_date("received_at"))
-    raw.repartition("arrival_day").write.mode("overwrite").partitionBy("arrival_day").parquet(path)
+    raw.hint("rebalance", "arrival_day").write.mode("overwrite").partitionBy("arrival_day").parquet(path)
     staged = spark.read.parquet(path)
     # One row per arrival day: the batch schedule, not the data.
     return sorted(r[0] for r in staged.select("arrival_day").distinct().collect())
@@ -41,5 +41,7 @@ def upsert_sensor_batches(spark: SparkSession, source: str, table_path: str | No
     staged_path = output_path(spark, "upsert", run, "staged")
     table = table_path or output_path(spark, "upsert", run, "samples")
     days = stage_by_arrival_day(spark, source, staged_path)
-    upsert_batches(spark, staged_path, days, table, Tables(spark, source).sensors())
+    sensors = Tables(spark, source).sensors().persist()
+    upsert_batches(spark, staged_path, days, table, sensors)
+    sensors.unpersist()
     return clean_part(spark.read.parquet(table)).select("sensor", "ts", "received_at", *LINEAR_FEATURES)

@@ -22,23 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aircal.config import prepare_session
 from aircal.fields import CHANNELS
-from aircal.operators.clean import classify_samples, collapse_deliveries
-from aircal.operators.merge import SAMPLE_COLUMNS, read_if_exists
-
-
-def fresh_samples(spark: SparkSession, table_path: str, batch: DataFrame, sensors: DataFrame, batch_id: int) -> DataFrame:
-    """Samples of the batch that no earlier batch holds, classified, with ``day``."""
-    samples = classify_samples(collapse_deliveries(batch, CHANNELS), sensors).withColumn("day", F.to_date("ts"))
-    existing = read_if_exists(spark, table_path)
-    if existing is None:
-        return samples
-    days = samples.select("day").distinct()
-    known = (
-        existing.where(F.col("batch_id") < F.lit(batch_id))
-        .select("sensor", "ts", "day")
-        .join(days, "day", "left_semi")
-    )
-    return samples.join(known, ["sensor", "ts", "day"], "left_anti")
+from aircal.operators.merge import SAMPLE_COLUMNS, new_samples
 
 
 def write_delta(df: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
@@ -53,7 +37,7 @@ def write_delta(df: DataFrame, path: str, batch_id: int, partition_by=()) -> Non
 
 def merge_stream_batch(spark: SparkSession, table_path: str, batch: DataFrame, sensors: DataFrame, batch_id: int) -> DataFrame:
     """Write the batch's new samples as its delta; return them (persisted)."""
-    fresh = fresh_samples(spark, table_path, batch, sensors, batch_id).select(*SAMPLE_COLUMNS, "day").persist()
+    fresh = new_samples(spark, table_path, batch, sensors, batch_id).select(*SAMPLE_COLUMNS, "day").persist()
     if fresh.limit(1).count():
         write_delta(fresh, table_path, batch_id, ["day"])
     return fresh

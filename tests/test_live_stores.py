@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aircal.fields import CHANNELS, LINEAR_FEATURES
 from aircal.operators.clean import DELIVERIES_PER_TASK, collapse_deliveries
+from aircal.operators.merge import merge_batch
 from aircal.plans import store
 from aircal.streaming import estimates
 
@@ -99,3 +100,14 @@ def test_tasks_follow_the_deliveries_and_keep_hours_together(spark):
     placed = samples.select("sensor", F.date_trunc("hour", "ts").alias("hour"), F.spark_partition_id().alias("task")).distinct().collect()
     assert len({r.task for r in placed}) > 20
     assert len({(r.sensor, r.hour) for r in placed}) == len(placed)
+
+
+def test_a_batch_reads_only_the_days_it_touches(spark, sensors):
+    table, by_day = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/samples", feed()
+    merge = lambda k: merge_batch(spark, table, spark.createDataFrame(by_day[k], SCHEMA), sensors)
+    first = merge(0)
+    # Made up for the test: a file of another day that can't be read.
+    os.makedirs(f"{table}/day=2020-01-01")
+    with open(f"{table}/day=2020-01-01/part-0.parquet", "w") as f:
+        f.write("not a table")
+    assert first == len({r[:2] for r in by_day[0]}) and merge(1) > 0 and merge(1) == merge(0) == 0
