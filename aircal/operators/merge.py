@@ -22,6 +22,7 @@ from aircal.fields import CHANNELS
 from aircal.operators.clean import classify_samples, collapse_deliveries
 
 SAMPLE_COLUMNS = ["sensor", "ts", "received_at", "copies", *CHANNELS, "reason"]
+SAMPLE_SCHEMA = "sensor string, ts timestamp, received_at timestamp, copies bigint, " + ", ".join(f"{c} double" for c in CHANNELS) + ", reason string, day date"
 
 
 def read_if_exists(spark: SparkSession, path: str):
@@ -31,25 +32,35 @@ def read_if_exists(spark: SparkSession, path: str):
         return None
 
 
-def read_days(spark: SparkSession, path: str, days, schema: str) -> DataFrame | None:
-    """The rows of ``days`` (texts) in a table partitioned by ``day``; None if it has none of them."""
-    folders = f"{path}/day={{{','.join(sorted(days))}}}"
+def deliveries_by_day(batch: DataFrame) -> dict:
+    """Deliveries in ``batch`` for each day of ``ts`` (a text): one entry per day, however many arrived."""
+    return dict(batch.groupBy(F.to_date("ts").cast("string")).count().collect())
+
+
+def read_days(spark: SparkSession, path: str, days, schema: str, below: str = "") -> DataFrame | None:
+    """The rows of ``days`` (texts) in a table partitioned by ``day``; None if it has none of them.
+
+    ``below`` names a partition inside the days, such as ``/batch_id=3``, to read no other.
+    """
+    folders = f"{path}/day={{{','.join(sorted(d for d in days if d))}}}{below}"
     try:
         return spark.read.schema(schema).option("basePath", path).parquet(folders)
     except AnalysisException:
         return None
 
 
-def new_samples(spark: SparkSession, table_path: str, batch: DataFrame, sensors: DataFrame, before: int | None = None) -> DataFrame:
+def new_samples(
+    spark: SparkSession, table_path: str, batch: DataFrame, sensors: DataFrame, before: int | None = None, deliveries: dict | None = None
+) -> DataFrame:
     """The batch's samples whose key the table does not hold yet, classified, with ``day``.
 
     With ``before``, only what batches of a smaller ``batch_id`` wrote counts as held.
+    ``deliveries`` are those of ``deliveries_by_day``, counted if not given.
     """
-    # One row per day of samples, however many arrived.
-    deliveries = dict(batch.groupBy(F.to_date("ts").cast("string")).count().collect())
+    deliveries = deliveries_by_day(batch) if deliveries is None else deliveries
     samples = classify_samples(collapse_deliveries(batch, CHANNELS, sum(deliveries.values())), sensors).withColumn("day", F.to_date("ts"))
     schema = "sensor string, ts timestamp, day date" + (", batch_id bigint" if before is not None else "")
-    known = read_days(spark, table_path, [d for d in deliveries if d], schema)
+    known = read_days(spark, table_path, deliveries, schema)
     if known is None:
         return samples
     if before is not None:

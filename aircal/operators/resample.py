@@ -8,17 +8,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aircal.functions.exprs import bucket_start, hour_of
 
 
-def hourly_means(clean: DataFrame, keys, fields, ts: str = "ts", out: str = "hour") -> DataFrame:
-    """Mean of each field per key and UTC hour, with ``n`` the reading count."""
+def hourly_means(clean: DataFrame, keys, fields, ts: str = "ts", out: str = "hour", **more: Column) -> DataFrame:
+    """Mean of each field per key and UTC hour, with ``n`` the reading count and the aggregates ``more``."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     return clean.groupBy(*keys, hour_of(ts).alias(out)).agg(
-        F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f) for f in fields]
+        F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f) for f in fields], *[a.alias(name) for name, a in more.items()]
     )
 
 

@@ -47,7 +47,6 @@ def start_estimates(
     def process(batch: DataFrame, batch_id: int) -> None:
         fresh = merge_stream_batch(batch.sparkSession, f"{root}/samples", batch, sensors, batch_id)
         write_delta(score_samples(fresh, models, since).withColumn("day", F.to_date("ts")), f"{root}/estimates", batch_id, ["day"])
-        fresh.unpersist()
 
     return (
         arrival_stream(spark, landing_path, schema, max_files_per_trigger)

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aircal.config import prepare_session
 from aircal.fields import LINEAR_FEATURES
-from aircal.operators.merge import read_if_exists
+from aircal.operators.merge import SAMPLE_SCHEMA, read_if_exists
 from aircal.streaming.ingest import arrival_stream, merge_stream_batch, write_delta
 
 CLOSE_AFTER = dt.timedelta(hours=7)
@@ -88,7 +88,7 @@ def process_hourly_batch(
     if w_new is not None and (w_prev is None or w_new > w_prev):
         lo = None if w_prev is None else w_prev - close_after
         hi = w_new - close_after
-        samples = spark.read.parquet(paths.samples).where(F.col("batch_id") <= F.lit(batch_id))
+        samples = spark.read.schema(f"{SAMPLE_SCHEMA}, batch_id bigint").parquet(paths.samples).where(F.col("batch_id") <= F.lit(batch_id))
         samples = samples.where(F.col("day") <= F.lit(hi.date()))
         if lo is not None:
             samples = samples.where(F.col("day") >= F.lit(lo.date()))
@@ -96,7 +96,6 @@ def process_hourly_batch(
         if lo is not None:
             hours = hours.where(F.col("hour") > F.lit(lo))
         write_delta(hours, paths.emitted, batch_id)
-    fresh.unpersist()
 
 
 def start_hourly_means(

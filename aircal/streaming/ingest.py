@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aircal.config import prepare_session
 from aircal.fields import CHANNELS
-from aircal.operators.merge import SAMPLE_COLUMNS, new_samples
+from aircal.operators.merge import SAMPLE_COLUMNS, SAMPLE_SCHEMA, deliveries_by_day, new_samples, read_days
 
 
 def write_delta(df: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
@@ -35,12 +35,20 @@ def write_delta(df: DataFrame, path: str, batch_id: int, partition_by=()) -> Non
     )
 
 
-def merge_stream_batch(spark: SparkSession, table_path: str, batch: DataFrame, sensors: DataFrame, batch_id: int) -> DataFrame:
-    """Write the batch's new samples as its delta; return them (persisted)."""
-    fresh = new_samples(spark, table_path, batch, sensors, batch_id).select(*SAMPLE_COLUMNS, "day").persist()
-    if fresh.limit(1).count():
-        write_delta(fresh, table_path, batch_id, ["day"])
-    return fresh
+def merge_stream_batch(
+    spark: SparkSession, table_path: str, batch: DataFrame, sensors: DataFrame, batch_id: int, deliveries: dict | None = None
+) -> DataFrame:
+    """Write the batch's new samples as its delta, few files a day; return them, read from there.
+
+    They are found once: a cached result would be dropped by the write, as finding them
+    reads the same table.
+    """
+    deliveries = deliveries_by_day(batch) if deliveries is None else deliveries
+    fresh = new_samples(spark, table_path, batch, sensors, batch_id, deliveries).select(*SAMPLE_COLUMNS, "day")
+    write_delta(fresh.hint("rebalance", "day"), table_path, batch_id, ["day"])
+    schema = f"{SAMPLE_SCHEMA}, batch_id bigint"
+    written = read_days(spark, table_path, deliveries, schema, f"/batch_id={int(batch_id)}")
+    return spark.createDataFrame([], schema) if written is None else written
 
 
 def arrival_stream(spark: SparkSession, landing_path: str, schema, max_files_per_trigger: int) -> DataFrame:
@@ -68,7 +76,7 @@ def start_sensor_ingest(
     stream = arrival_stream(spark, landing_path, schema, max_files_per_trigger)
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
-        merge_stream_batch(batch_df.sparkSession, table_path, batch_df, sensors, batch_id).unpersist()
+        merge_stream_batch(batch_df.sparkSession, table_path, batch_df, sensors, batch_id)
 
     return (
         stream.writeStream.foreachBatch(process)

@@ -13,6 +13,7 @@ from aircal.operators.clean import DELIVERIES_PER_TASK, collapse_deliveries
 from aircal.operators.merge import merge_batch
 from aircal.plans import store
 from aircal.streaming import estimates
+from aircal.streaming.ingest import merge_stream_batch
 
 UTC = dt.timezone.utc
 START = dt.datetime(2025, 6, 2, tzinfo=UTC)
@@ -111,3 +112,19 @@ def test_a_batch_reads_only_the_days_it_touches(spark, sensors):
     with open(f"{table}/day=2020-01-01/part-0.parquet", "w") as f:
         f.write("not a table")
     assert first == len({r[:2] for r in by_day[0]}) and merge(1) > 0 and merge(1) == merge(0) == 0
+
+
+def test_new_samples_are_found_once(spark, sensors):
+    root, by_day = tempfile.mkdtemp(prefix="run-", dir="/tmp"), feed()
+    seen = spark.sparkContext.accumulator(0)
+
+    def noted(value):
+        seen.add(1)
+        return value
+
+    note = F.udf(noted, "double").asNondeterministic()
+    for k, rows in enumerate(by_day):
+        before = seen.value
+        batch = spark.createDataFrame(rows, SCHEMA).withColumn(CHANNELS[0], note(CHANNELS[0]))
+        merge_stream_batch(spark, f"{root}/samples", batch, sensors, k).agg(F.sum(CHANNELS[0])).collect()
+        assert seen.value - before == len(rows)
