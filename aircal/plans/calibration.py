@@ -38,7 +38,9 @@ def split_calibration_set(
 ) -> DataFrame:
     """The aligned hourly set with its split, persisted for the fits that reuse it."""
     require_fields([target], POLLUTANTS, "pollutant")
-    return with_split(calibration_set(spark, source, target, start, stop)).persist(StorageLevel.MEMORY_AND_DISK)
+    # The split reads the set in several branches; build it once.
+    aligned = calibration_set(spark, source, target, start, stop).persist(StorageLevel.MEMORY_AND_DISK)
+    return with_split(aligned).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def linear_fit_and_predict(data: DataFrame, keys=("sensor",), order: str = "hour", min_rows: int = MIN_TRAIN_ROWS):
