@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from aircal.models.trees import spread
 from aircal.plans import runs
 from aircal.sources.sinks import write_table
 
@@ -31,3 +32,11 @@ def test_requested_runs_execute_when_some_results_are_empty(spark):
     valid = {r.run_id for r in runs.validate_run_configs(spark, src).where("valid").collect()}
     got = {r.run_id for r in runs.run_experiments(spark, src).collect()}
     assert got == valid
+
+
+def test_small_results_of_many_runs_are_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(40).selectExpr("id AS run", "'a' AS experiment", "1.0 AS value")
+    back = write_table(spread(rows, "run"), str(tmp_path / "metrics"), ["experiment", "run"], rebalance=False)
+    files = [f.name for f in (tmp_path / "metrics").rglob("part-*.parquet")]
+    assert len(files) == 40 == back.count()
+    assert len({f.split("-")[1] for f in files}) > 1
