@@ -18,6 +18,7 @@ checkpoint without double counting. The result is independent of batching.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,7 +73,9 @@ def process_hourly_batch(
     spark: SparkSession, paths: HourlyPaths, batch: DataFrame, sensors: DataFrame, batch_id: int,
     close_after: dt.timedelta = CLOSE_AFTER, fields=LINEAR_FEATURES,
 ) -> None:
-    fresh = merge_stream_batch(spark, paths.samples, batch, sensors, batch_id)
+    # One look at the batch finds both what each day got and how far arrivals have come.
+    days = batch.groupBy(F.to_date("ts").cast("string")).agg(F.count(F.lit(1)), F.max("received_at")).collect()
+    fresh = merge_stream_batch(spark, paths.samples, batch, sensors, batch_id, {day: n for day, n, _ in days})
     late = (
         fresh.where(F.col("reason").isNull())
         .withColumn("hour", F.date_trunc("hour", "ts"))
@@ -80,11 +83,18 @@ def process_hourly_batch(
         .groupBy("sensor", "hour")
         .agg(F.count(F.lit(1)).alias("late"))
     )
-    write_delta(late, paths.late, batch_id)
+    # Late counts and closed hours don't need each other.
+    with ThreadPoolExecutor(1) as beside:
+        counted = beside.submit(write_delta, late, paths.late, batch_id)
+        _close_hours(spark, paths, batch_id, max((last for *_, last in days), default=None), close_after, fields)
+        counted.result()
+
+
+def _close_hours(spark: SparkSession, paths: HourlyPaths, batch_id: int, w_batch, close_after: dt.timedelta, fields) -> None:
+    """Record how far arrivals have come and emit the hours that this closes."""
     w_prev = _progress_before(spark, paths, batch_id)
-    w_batch = batch.agg(F.max("received_at")).first()[0]
-    w_new = max(x for x in (w_prev, w_batch) if x is not None) if (w_prev or w_batch) else None
-    write_delta(spark.createDataFrame([(w_new,)], "max_received TIMESTAMP"), paths.progress, batch_id)
+    w_new = max((x for x in (w_prev, w_batch) if x is not None), default=None)
+    write_delta(spark.range(1, numPartitions=1).select(F.lit(w_new).cast("timestamp").alias("max_received")), paths.progress, batch_id)
     if w_new is not None and (w_prev is None or w_new > w_prev):
         lo = None if w_prev is None else w_prev - close_after
         hi = w_new - close_after
